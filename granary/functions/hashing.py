@@ -1,0 +1,67 @@
+"""Term hashing that agrees with ``pyspark.ml.feature.HashingTF``.
+
+HashingTF puts a term in slot ``murmur3_x86_32(utf8(term), seed=42) mod n``
+(non-negative). Spark SQL's ``hash()`` treats the last 1-3 bytes differently,
+so it cannot stand in; this vectorized UDF hashes each term once per batch.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Constants of 32-bit MurmurHash3 (x86 variant) and HashingTF's seed.
+_C1, _C2, _SEED = 0xCC9E2D51, 0x1B873593, 42
+_M32 = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _M32
+
+
+def murmur3_32(data: bytes, seed: int = _SEED) -> int:
+    """Signed 32-bit MurmurHash3 x86 of ``data``."""
+    h = seed & _M32
+    n = len(data)
+    tail_at = n - n % 4
+    for i in range(0, tail_at, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (_rotl((k * _C1) & _M32, 15) * _C2) & _M32
+        h = (_rotl(h ^ k, 13) * 5 + 0xE6546B64) & _M32
+    tail = data[tail_at:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (_rotl((k * _C1) & _M32, 15) * _C2) & _M32
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _M32
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _M32
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_slot_value(term: str, num_features: int) -> int:
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def term_slot(term, num_features: int = 1 << 18) -> Column:
+    """HashingTF's slot of each term, as an int column."""
+
+    @F.pandas_udf("int")
+    def _slot(terms: pd.Series) -> pd.Series:
+        cache: dict[str, int] = {}
+        out = []
+        for t in terms:
+            if t is None:
+                out.append(None)
+                continue
+            s = cache.get(t)
+            if s is None:
+                s = cache[t] = term_slot_value(t, num_features)
+            out.append(s)
+        return pd.Series(out, dtype="Int32")
+
+    return _slot(F.col(term) if isinstance(term, str) else term)
