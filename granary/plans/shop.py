@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions.keys import hash_fraction
 from granary.operators import reorder
 from granary.operators.ranking import top_k_per_group
 from granary.operators.shop import (distinct_lines, distinct_orders, lines_with_orders,
@@ -284,3 +290,42 @@ def product_name_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each product name with its length in code points."""
     p = Tables(spark, base_dir).products
     return p.select("product_id", "product_name", F.length("product_name").cast("int").alias("name_length"))
+
+
+def fit_reorder_model(spark: SparkSession, base_dir: str, train_share: float = 0.7, seed: int = 42):
+    """Logistic regression (10 iterations, no penalty) on the labelled feature rows.
+
+    Rows are split by a seeded hash of (order_id, product_id), so a row's
+    side never depends on the layout. Returns the fitted pipeline and the
+    scored labelled rows with their side in ``train``.
+    """
+    feats = reorder_features(Tables(spark, base_dir))
+    labelled = (feats.where(F.col("eval_set") == "train")
+                     .withColumn("train", hash_fraction(seed, "order_id", "product_id") < train_share)
+                     .withColumn("label", F.col("label").cast("double"))
+                     .cache())
+    pipe = Pipeline(stages=[
+        VectorAssembler(inputCols=reorder.FEATURES, outputCol="features"),
+        LogisticRegression(maxIter=10, regParam=0.0, labelCol="label", featuresCol="features"),
+    ])
+    model = pipe.fit(labelled.where("train"))
+    return model, model.transform(labelled), feats
+
+
+def reorder_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and ROC area of the reorder model on its train and test sides."""
+    _, scored, _ = fit_reorder_model(spark, base_dir)
+    ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                       metricName="areaUnderROC", numBins=0)
+    rows = []
+    for name, flag in (("train", True), ("test", False)):
+        part = scored.where(F.col("train") == flag)
+        rows.append((name, part.count(), float(ev.evaluate(part))))
+    return spark.createDataFrame(rows, "split string, rows bigint, roc_area double")
+
+
+def score_target_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of reorder for every 'test' target order and candidate product."""
+    model, _, feats = fit_reorder_model(spark, base_dir)
+    scored = model.transform(feats.where(F.col("eval_set") == "test"))
+    return scored.select("order_id", "product_id", vector_to_array("probability")[1].alias("probability"))
