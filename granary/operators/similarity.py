@@ -9,11 +9,11 @@ steps rather than a len a x len b table.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.operators.joins import bounded_broadcast
 
 
 def _masks(a: str) -> dict[str, int]:
@@ -43,16 +43,78 @@ def lcs_score_value(a: str | None, b: str | None) -> float | None:
     return 2.0 * lcs_length(a, b) / (len(a) + len(b))
 
 
+def _lcs_one_to_many(a: str, bs: list[str]) -> np.ndarray:
+    """LCS lengths of ``a`` (at most 63 code points) against many strings, as uint64 bit vectors.
+
+    The strings are visited longest first, so step j only updates the
+    strings longer than j: the work is the total length of ``bs``.
+    """
+    la = len(a)
+    if la == 0 or not bs:
+        return np.zeros(len(bs), dtype=np.int64)
+    codes_a = np.frombuffer(a.encode("utf-32-le"), dtype="<u4")
+    uniq, inv = np.unique(codes_a, return_inverse=True)
+    masks = np.zeros(len(uniq), dtype=np.uint64)
+    np.bitwise_or.at(masks, inv, np.left_shift(np.uint64(1), np.arange(la, dtype=np.uint64)))
+    lens_all = np.fromiter((len(y) for y in bs), dtype=np.int64, count=len(bs))
+    order = np.argsort(-lens_all, kind="stable")
+    lens = lens_all[order]
+    width = int(lens[0])
+    flat = np.frombuffer("".join([bs[k] for k in order]).encode("utf-32-le"), dtype="<u4")
+    idx = np.minimum(np.searchsorted(uniq, flat), len(uniq) - 1)
+    hits = np.where(uniq[idx] == flat, masks[idx], np.uint64(0))
+    rows = np.repeat(np.arange(len(bs)), lens)
+    cols = np.arange(flat.size) - np.repeat(np.cumsum(lens) - lens, lens)
+    m = np.zeros((max(width, 1), len(bs)), dtype=np.uint64)
+    m[cols, rows] = hits
+    active = np.searchsorted(-lens, -np.arange(width) - 1, side="right")
+    full = np.uint64((1 << la) - 1)
+    v = np.full(len(bs), full, dtype=np.uint64)
+    for j in range(width):
+        k = active[j]
+        if k == 0:
+            break
+        vk = v[:k]
+        u = vk & m[j, :k]
+        v[:k] = ((vk + u) | (vk - u)) & full
+    out = np.empty(len(bs), dtype=np.int64)
+    out[order] = la - np.bitwise_count(v).astype(np.int64)
+    return out
+
+
+def _runs(values: list) -> int:
+    return sum(1 for i in range(1, len(values)) if values[i] != values[i - 1]) + 1 if values else 0
+
+
 def _score_batch(a: pd.Series, b: pd.Series) -> pd.Series:
-    out = []
-    last_a, masks = None, None
-    for x, y in zip(a, b):
-        if x is None or y is None or (not x and not y):
-            out.append(None)
-            continue
-        if x != last_a:
-            last_a, masks = x, _masks(x)
-        out.append(2.0 * lcs_length(x, y, masks) / (len(x) + len(y)))
+    """Scores a batch of pairs.
+
+    A cross product delivers runs of pairs that share one string (the left
+    or the right one, whichever side is streamed). The score is symmetric, so
+    the repeated string takes the bit side and each run is scored as vectors.
+    """
+    left, right = a.tolist(), b.tolist()
+    if _runs(right) < _runs(left):
+        left, right = right, left
+    out = np.full(len(left), np.nan)
+    i = 0
+    while i < len(left):
+        j = i + 1
+        while j < len(left) and left[j] == left[i]:
+            j += 1
+        x = left[i]
+        if x is not None:
+            ks = [k for k in range(i, j) if right[k] is not None and (x or right[k])]
+            if len(x) <= 63 and len(ks) >= 8:
+                ys = [right[k] for k in ks]
+                lcs = _lcs_one_to_many(x, ys)
+                lens = np.fromiter((len(y) for y in ys), dtype=np.int64, count=len(ys))
+                out[ks] = 2.0 * lcs / (len(x) + lens)
+            else:
+                masks = _masks(x)
+                for k in ks:
+                    out[k] = 2.0 * lcs_length(x, right[k], masks) / (len(x) + len(right[k]))
+        i = j
     return pd.Series(out, dtype="float64")
 
 
@@ -68,21 +130,39 @@ def score_pairs(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataF
 
 
 def similarity_join(left: DataFrame, right: DataFrame, a: str = "item_a", b: str = "item_b",
-                    min_score: float = 0.0, max_broadcast_rows: int = 200_000) -> DataFrame:
+                    min_score: float = 0.0, max_broadcast_rows: int = 200_000,
+                    tasks_per_core: int = 4) -> DataFrame:
     """Every pairing of a distinct non-null left string with a distinct non-null right string
     scoring at least ``min_score``.
 
-    Every pair must be scored, so this is a cross product; the right side is
-    broadcast when a row-count check allows, otherwise Spark's partitioned
+    Every pair must be scored, so this is a cross product. The smaller side
+    (by a row count) is broadcast when it is under ``max_broadcast_rows``;
+    the other side is spread evenly over ``tasks_per_core`` tasks per core,
+    so the pairs are scored in parallel rather than in the one task that a
+    small, coalesced input would give. Beyond the bound Spark's partitioned
     Cartesian product is used. With ``min_score > 0`` the exact bound
     ``2 * min(len) / (len a + len b) >= min_score`` drops pairs before scoring.
     """
+    spark = left.sparkSession
     ls = left.select(a).where(F.col(a).isNotNull()).distinct().withColumn("_la", F.length(a))
     rs = right.select(b).where(F.col(b).isNotNull()).distinct().withColumn("_lb", F.length(b))
-    pairs = ls.crossJoin(bounded_broadcast(rs, max_broadcast_rows))
+    n_left, n_right = ls.count(), rs.count()
+    tasks = max(1, spark.sparkContext.defaultParallelism * tasks_per_core)
+    if min(n_left, n_right) <= max_broadcast_rows:
+        if n_right <= n_left:
+            pairs = ls.repartition(tasks).crossJoin(F.broadcast(rs))
+        else:
+            pairs = F.broadcast(ls).crossJoin(rs.repartition(tasks))
+    else:
+        pairs = ls.crossJoin(rs)
     pairs = pairs.where((F.col("_la") + F.col("_lb")) > 0)
     if min_score > 0:
         bound = F.try_divide(2.0 * F.least("_la", "_lb"), F.col("_la") + F.col("_lb"))
         pairs = pairs.where(bound >= min_score)
-    scored = pairs.select(a, b, lcs_score(a, b).alias("score"))
+    if min_score <= 0:
+        # Scores are never negative: every scored pair is kept.
+        return pairs.select(a, b, lcs_score(a, b).alias("score"))
+    # Marked non-deterministic so the filter cannot inline (and so re-run) the UDF.
+    udf = F.pandas_udf(_score_batch, "double").asNondeterministic()
+    scored = pairs.select(a, b, udf(F.col(a), F.col(b)).alias("score"))
     return scored.where(F.col("score") >= min_score)

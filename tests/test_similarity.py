@@ -65,3 +65,27 @@ def test_cross_similarity_counts(spark, tiny):
     both_empty = (pairs.where(F.col("item_a") == "").limit(1).count()
                   * pairs.where(F.col("item_b") == "").limit(1).count())
     assert names.name_cross_similarity(spark, tiny).count() == na * nb - both_empty
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text(ALPHABET, max_size=63), st.lists(st.one_of(st.none(), st.text(ALPHABET, max_size=120)),
+                                                 min_size=0, max_size=40))
+def test_vectorized_batches_match_pairwise(a, bs):
+    import pandas as pd
+
+    from granary.operators.similarity import _score_batch
+    got = _score_batch(pd.Series([a] * len(bs), dtype=object), pd.Series(bs, dtype=object)).tolist()
+    for g, y in zip(got, bs):
+        want = lcs_score_value(a, y)
+        assert (want is None and g != g) or abs(g - want) < 1e-12
+
+
+def test_batches_with_repeated_right_side():
+    import pandas as pd
+
+    from granary.operators.similarity import _score_batch
+    left = ["abcde", "ace", "", "xyz", "数据仓库", None, "ab"] * 3
+    got = _score_batch(pd.Series(left, dtype=object), pd.Series(["ace"] * len(left), dtype=object)).tolist()
+    for g, x in zip(got, left):
+        want = lcs_score_value(x, "ace")
+        assert (want is None and g != g) or abs(g - want) < 1e-12
