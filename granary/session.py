@@ -35,6 +35,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
+def cluster_session(app: str = "granary", local_cores: int = 8) -> SparkSession:
+    """The session for a job run: the cluster's master when one is configured
+    (as under spark-submit), otherwise a local session."""
+    from pyspark import SparkConf
+
+    if SparkConf().contains("spark.master"):
+        builder = SparkSession.builder.appName(app)
+        for key, value in DEFAULT_CONF.items():
+            builder = builder.config(key, value)
+        return builder.getOrCreate()
+    return local_session(cores=local_cores, app=app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
