@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.text import line_words
-from granary.operators.joins import bounded_broadcast
 
 
 def fold_copies(docs: DataFrame, col: str) -> DataFrame:
@@ -77,7 +76,10 @@ def global_index(df: DataFrame, col: str, index_col: str = "index", prefix_len:
         "_b", (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"))
     local = F.row_number().over(Window.partitionBy("_b").orderBy(col)) - 1
-    return (bucketed.join(bounded_broadcast(offsets), "_b")
+    # A plain join on the bucket: the window below partitions by the bucket
+    # too, so one shuffle serves both, and AQE broadcasts the offsets at run
+    # time once their (tiny) size is known.
+    return (bucketed.join(offsets, "_b")
                     .withColumn(index_col, (F.coalesce(F.col("_off"), F.lit(0)) + local).cast("int"))
                     .drop("_b", "_off"))
 
@@ -92,12 +94,13 @@ def idf_vocabulary(docs: DataFrame, col: str, min_idf: float = 3.0) -> DataFrame
 def term_counts(docs: DataFrame, col: str, vocabulary: DataFrame) -> DataFrame:
     """Raw counts of vocabulary words per distinct text: (text, index, count).
 
-    Unknown words drop out at the join; the vocabulary is broadcast only when
-    a size check allows it.
+    Unknown words drop out at the join. The vocabulary is derived from the
+    whole corpus, so it is not counted up front (that would compute it twice);
+    AQE turns the join into a broadcast at run time when it is small.
     """
     texts = docs.select(col).distinct()
     words = texts.select(col, F.explode(line_words(col)).alias("word"))
-    matched = words.join(bounded_broadcast(vocabulary.select("word", "index")), "word")
+    matched = words.join(vocabulary.select("word", "index"), "word")
     return matched.groupBy(col, "index").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -107,5 +110,5 @@ def tfidf_weights(counts: DataFrame, col: str, docs: DataFrame, vocabulary: Data
     idf = (vocabulary.select("word", "index").join(freqs, "word")
            .crossJoin(F.broadcast(corpus_size(docs)))
            .select("index", F.log((F.col("N") + 1) / (F.col("df") + 1)).alias("_idf")))
-    return (counts.join(bounded_broadcast(idf), "index")
+    return (counts.join(idf, "index")
                   .select(col, "index", (F.col("count") * F.col("_idf")).alias("weight")))

@@ -181,7 +181,8 @@ def reorder_features(t: Tables) -> DataFrame:
         targets,
         reorder.user_features(orders, priors),
         reorder.product_features(priors, t.products),
-        reorder.user_product_features(priors))
+        reorder.user_product_features(priors),
+        catalogue_rows=t.products.count())
     target_lines = lines.join(targets.select("order_id"), "order_id", "left_semi")
     labelled = reorder.label_candidates(candidates, target_lines)
     return labelled.select("order_id", "product_id", "eval_set", *reorder.FEATURES, "label")
