@@ -157,7 +157,7 @@ def als_explicit(spark: SparkSession, base_dir: str, out: str) -> dict:
     fit.model.write().overwrite().save(f"{out}/als_model")
     _parquet(factorization.fx.top_items(fit.model, 10), f"{out}/items_per_user")
     _parquet(top_users(fit.model, 10), f"{out}/users_per_item")
-    return {"test_rmse": factorization.test_rmse(fit)}
+    return {"test_rmse": factorization.holdout_rmse(fit)}
 
 
 def als_implicit(spark: SparkSession, base_dir: str, out: str) -> dict:
@@ -166,7 +166,7 @@ def als_implicit(spark: SparkSession, base_dir: str, out: str) -> dict:
     fit.extra["user_map"].write.parquet(f"{out}/user_index")
     fit.extra["item_map"].write.parquet(f"{out}/item_index")
     _parquet(factor_tables(fit.model), f"{out}/factors")
-    return {"test_rmse": factorization.test_rmse(fit)}
+    return {"test_rmse": factorization.holdout_rmse(fit)}
 
 
 def basket_rules(spark: SparkSession, base_dir: str, out: str) -> dict:

@@ -162,3 +162,18 @@ def upsert_by_key(base: DataFrame | None, updates: DataFrame, keys, order: list[
     if base is not None:
         rows = base.select(*updates.columns).unionByName(rows)
     return latest_by_key(rows, keys, order).select(*updates.columns)
+
+
+def copy_keyed_table(src: DataFrame, columns: list[str], keys, order: list[Column],
+                     where_like: tuple[str, str] | None = None,
+                     base: DataFrame | None = None) -> DataFrame:
+    """Projected copy of a table into a keyed table, upserting by ``keys``.
+
+    ``src`` may come from any reader (Parquet, JDBC, ...). ``where_like`` is an
+    optional (column, SQL LIKE pattern) filter applied before the copy.
+    """
+    rows = src.select(*columns)
+    if where_like is not None:
+        col, pattern = where_like
+        rows = rows.where(F.col(col).like(pattern))
+    return upsert_by_key(base, rows, keys, order)

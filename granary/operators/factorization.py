@@ -47,3 +47,10 @@ def top_users(model: ALSModel, n: int = 10) -> DataFrame:
                            F.posexplode(ordered).alias("pos", "r"))
     return exploded.select("item_id", F.col("r.user_id").alias("user_id"),
                            F.col("r.rating").alias("prediction"), (F.col("pos") + 1).cast("int").alias("rank"))
+
+
+def recommendation_text(top: DataFrame, decimals: int = 4) -> DataFrame:
+    """Each user's recommendations as one ``item:score,item:score,`` text, best first."""
+    pieces = F.transform("recommendations", lambda r: F.concat(
+        r["item_id"].cast("string"), F.lit(":"), F.format_number(r["rating"], decimals), F.lit(",")))
+    return top.select("user_id", F.array_join(pieces, "").alias("items"))

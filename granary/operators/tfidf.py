@@ -84,6 +84,23 @@ def global_index(df: DataFrame, col: str, index_col: str = "index", prefix_len:
                     .drop("_b", "_off"))
 
 
+def frequency_index(df: DataFrame, col: str, index_col: str = "index") -> DataFrame:
+    """(value, count, index): distinct values of ``col`` numbered from 0, most frequent first,
+    ties by the value as text, without collecting the values anywhere.
+
+    The order is encoded as one sortable text key (zero-padded count deficit,
+    then the value) and numbered with ``global_index``, bucketed by the count
+    and the first two characters of the value.
+    """
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    top = counts.agg(F.max("count")).first()[0] or 0
+    width = len(str(top))
+    key = F.concat(F.lpad((F.lit(top) - F.col("count")).cast("string"), width, "0"),
+                   F.col(col).cast("string"))
+    keyed = counts.withColumn("_key", key)
+    return global_index(keyed, "_key", index_col, prefix_len=width + 2).drop("_key")
+
+
 def idf_vocabulary(docs: DataFrame, col: str, min_idf: float = 3.0) -> DataFrame:
     """Words with ``idf > min_idf``, numbered from 0 in ascending word order."""
     freqs = with_idf(term_frequencies(docs, col), docs)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from granary.functions.keys import hash_fraction, utc_instant
 from granary.operators import factorization as fx
 from granary.operators.metrics import regression_metrics
 from granary.operators.ratings import clean_ratings
+from granary.operators.tfidf import frequency_index
 from granary.sources.tables import Tables
 
 SEED = 42
@@ -44,7 +44,7 @@ def fit_explicit(spark: SparkSession, base_dir: str, holdout: float | None = 0.2
     return AlsFit(model, train, test)
 
 
-def test_rmse(fit: AlsFit) -> float:
+def holdout_rmse(fit: AlsFit) -> float:
     """RMSE on the test side; pairs whose user or item was not trained on are dropped."""
     return regression_metrics(fit.model.transform(fit.test), "rating", "prediction").first().rmse
 
@@ -73,26 +73,21 @@ def als_top_users_per_item(spark: SparkSession, base_dir: str, n: int = 10) -> D
 
 def fit_implicit(spark: SparkSession, base_dir: str, cutoff: str = "2026-05-01 00:00:00",
                  rank: int = 10, max_iter: int = 10, reg: float = 0.01) -> AlsFit:
-    """Implicit ALS on string-indexed ids, trained before ``cutoff`` (UTC) and tested after it.
+    """Implicit ALS on densely indexed ids, trained before ``cutoff`` (UTC) and tested after it.
 
-    Ids are indexed most frequent first (ties by id as text); the two id maps
-    are kept in ``extra`` as tables (index, id).
+    Users and items are numbered most frequent first, ties by id as text, by
+    a distributed numbering (no id list reaches the driver); the two id maps
+    are kept in ``extra`` as tables (index, id, count).
     """
     clean = clean_ratings(Tables(spark, base_dir).ratings)
-    as_text = clean.select(F.col("user_id").cast("string").alias("user_key"),
-                           F.col("item_id").cast("string").alias("item_key"), "user_id", "item_id",
-                           "rating", "rated_at")
-    users = StringIndexer(inputCol="user_key", outputCol="u", stringOrderType="frequencyDesc").fit(as_text)
-    items = StringIndexer(inputCol="item_key", outputCol="i", stringOrderType="frequencyDesc").fit(as_text)
-    indexed = items.transform(users.transform(as_text)).withColumn("u", F.col("u").cast("int")) \
-                   .withColumn("i", F.col("i").cast("int"))
+    user_map = frequency_index(clean, "user_id", "u").withColumn("u", F.col("u").cast("int"))
+    item_map = frequency_index(clean, "item_id", "i").withColumn("i", F.col("i").cast("int"))
+    indexed = (clean.join(user_map.select("user_id", "u"), "user_id")
+                    .join(item_map.select("item_id", "i"), "item_id"))
     cut = utc_instant(cutoff)
     train = indexed.where(F.col("rated_at") < cut).cache()
     test = indexed.where(F.col("rated_at") >= cut)
     model = fx.als(rank, max_iter, reg, implicit=True, user="u", item="i").fit(train)
-    spark_ = clean.sparkSession
-    user_map = spark_.createDataFrame(list(enumerate(users.labels)), "u int, user_key string")
-    item_map = spark_.createDataFrame(list(enumerate(items.labels)), "i int, item_key string")
     return AlsFit(model, train, test, {"user_map": user_map, "item_map": item_map})
 
 
@@ -101,3 +96,8 @@ def als_implicit_training(spark: SparkSession, base_dir: str) -> DataFrame:
     fit = fit_implicit(spark, base_dir)
     scored = fit.model.transform(fit.test)
     return scored.select("user_id", "item_id", F.col("rating").cast("float").alias("rating"), "prediction")
+
+
+def als_recommendation_text(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Each user's top n items from explicit ALS as ``item:score,`` text, for systems that take lines."""
+    return fx.recommendation_text(fx.top_items(fit_explicit(spark, base_dir).model, n))

@@ -166,3 +166,27 @@ def test_running_counts_survive_restart(spark, tiny, scratch):
     got = read_latest_snapshot(spark, f"{scratch}/out", counts.schema)
     want = logs.stream_running_term_counts(spark, tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_copy_keyed_table_filters_and_projects(spark):
+    src = spark.createDataFrame([(1, "a1", "x"), (2, "b1", "y"), (1, "a2", "z")],
+                                "mykey int, mycolumn string, other string")
+    out = C.copy_keyed_table(src, ["mykey", "mycolumn"], "mykey", [F.col("mycolumn")], where_like=("mycolumn", "a%"))
+    assert [(r.mykey, r.mycolumn) for r in out.collect()] == [(1, "a2")]
+
+
+def test_map_lookup_with_default(spark):
+    from granary.functions.collections import map_lookup
+    df = spark.createDataFrame([([(1, 0.5), (2, 0.7)], 2), ([(1, 0.5)], 3), (None, 1)],
+                               "e array<struct<k:int,v:double>>, key int")
+    assert [r.v for r in df.select(map_lookup("e", "key", 0.0).alias("v")).collect()] == [0.7, 0.0, 0.0]
+
+
+def test_insert_partitioned_appends_by_last_column(spark, scratch):
+    spark.sql(f"CREATE TABLE part_t (word string, dt string) USING parquet PARTITIONED BY (dt) "
+              f"LOCATION '{scratch}/part_t'")
+    files.insert_partitioned(spark.createDataFrame([("a", "20260101"), ("b", "20260102")], "word string, dt string"),
+                             "part_t")
+    files.insert_partitioned(spark.createDataFrame([("c", "20260101")], "word string, dt string"), "part_t")
+    got = sorted((r.word, r.dt) for r in spark.table("part_t").collect())
+    assert got == [("a", "20260101"), ("b", "20260102"), ("c", "20260101")]

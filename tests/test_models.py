@@ -83,7 +83,7 @@ def _dot(a, b):
 
 def test_als_explicit_laws(spark, small):
     fit = factorization.fit_explicit(spark, small)
-    assert math.isfinite(factorization.test_rmse(fit))
+    assert math.isfinite(factorization.holdout_rmse(fit))
     recs = factorization.als_explicit_ratings(spark, small).collect()
     for r in recs[:50]:
         scores = [x.rating for x in r.recommendations]

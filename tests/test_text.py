@@ -78,3 +78,10 @@ def test_tokenizers_on_odd_rows(spark, odd):
     compare(text.regex_token_counts(spark, odd), odd, text.REGEX_TOKEN_COUNTS_SQL)
     compare(text.corpus_tfidf_table(spark, odd), odd, text.CORPUS_TFIDF_TABLE_SQL)
     compare(text.document_tfidf_weights(spark, odd), odd, text.DOCUMENT_TFIDF_WEIGHTS_SQL)
+
+
+def test_frequency_index_orders_by_count_then_text(spark):
+    vals = ["z", "b", "z", "b", "a", "k", "10", "9", "9", "10"]
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    got = {r.v: r["index"] for r in tfidf.frequency_index(df, "v").collect()}
+    assert got == {"10": 0, "9": 1, "b": 2, "z": 3, "a": 4, "k": 5}
