@@ -90,7 +90,8 @@ def frequency_index(df: DataFrame, col: str, index_col: str = "index") -> DataFr
 
     The order is encoded as one sortable text key (zero-padded count deficit,
     then the value) and numbered with ``global_index``, bucketed by the count
-    and the first two characters of the value.
+    and the first four characters of the value, so even the most common count
+    is spread over many buckets.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
     top = counts.agg(F.max("count")).first()[0] or 0
@@ -98,7 +99,7 @@ def frequency_index(df: DataFrame, col: str, index_col: str = "index") -> DataFr
     key = F.concat(F.lpad((F.lit(top) - F.col("count")).cast("string"), width, "0"),
                    F.col(col).cast("string"))
     keyed = counts.withColumn("_key", key)
-    return global_index(keyed, "_key", index_col, prefix_len=width + 2).drop("_key")
+    return global_index(keyed, "_key", index_col, prefix_len=width + 4).drop("_key")
 
 
 def idf_vocabulary(docs: DataFrame, col: str, min_idf: float = 3.0) -> DataFrame:

@@ -190,3 +190,25 @@ def test_insert_partitioned_appends_by_last_column(spark, scratch):
     files.insert_partitioned(spark.createDataFrame([("c", "20260101")], "word string, dt string"), "part_t")
     got = sorted((r.word, r.dt) for r in spark.table("part_t").collect())
     assert got == [("a", "20260101"), ("b", "20260102"), ("c", "20260101")]
+
+
+def test_batch_sql_and_folders_add_up_to_running_totals(spark, tiny):
+    per_batch = logs.stream_batch_sql_counts(spark, tiny)
+    totals = per_batch.groupBy(F.col("word").alias("term")).agg(F.sum("count").alias("count"))
+    running = logs.stream_running_term_counts(spark, tiny)
+    assert totals.exceptAll(running).count() == 0 and running.exceptAll(totals).count() == 0
+    folders = logs.stream_batch_folders(spark, tiny).groupBy("term").agg(F.sum("count").alias("count"))
+    assert folders.exceptAll(running).count() == 0
+
+
+def test_heavy_hitters_close_to_exact(spark, small):
+    approx = logs.term_label_counts_approx(spark, small, k=5)
+    valid = log_ops.valid_logs(log_ops.classify(log_ops.distinct_messages(
+        spark.read.parquet(f"{small}/log_messages.parquet"))))
+    exact = log_ops.message_terms(valid, extra=("label",)).groupBy("label", "term").agg(
+        F.count(F.lit(1)).alias("exact"))
+    joined = approx.join(exact, ["label", "term"]).collect()
+    assert joined and all(abs(r.approx_count - r.exact) <= 0.01 * r.exact + 1 for r in joined)
+    best = exact.groupBy("label").agg(F.max("exact").alias("m"))
+    top1 = approx.where("rank = 1").join(exact, ["label", "term"]).join(best, "label")
+    assert top1.where("exact != m").count() == 0
