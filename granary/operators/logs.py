@@ -28,24 +28,33 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(IDENTITY)
 
 
+# The fields read from a message, plus the parser's record of unparsable input.
+MESSAGE_SCHEMA = "word string, label string, _corrupt_record string"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+
 def classify(messages: DataFrame) -> DataFrame:
     """Adds ``status`` (null when valid, else the dead-letter code), ``word``, ``label`` and ``dt``.
 
-    A value is a JSON object when the JSON parser finds object keys in it and
-    it ends with its closing brace; word and label are read by path, so key
-    case matters, extra keys are ignored and JSON null reads as null.
+    Each value is parsed once. It is a JSON object when the parser returns a
+    record without flagging it as corrupt (arrays, scalars, ``null`` and
+    broken text are flagged) and it ends with its closing brace; word and
+    label keep their text, key case matters, extra keys are ignored and JSON
+    null reads as null.
     """
     v = F.col("value")
+    parsed = messages.select("*", F.from_json(v, MESSAGE_SCHEMA, _PARSE_OPTIONS).alias("_p"))
     blank = v.isNull() | v.rlike("^\\s*$")
-    is_object = F.json_object_keys(v).isNotNull() & F.rtrim(v).endswith("}")
+    is_object = (F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
+                 & F.rtrim(v).endswith("}"))
     status = (F.when(blank, F.lit(EMPTY_MESSAGE))
                .when(~is_object, F.lit(MALFORMED_JSON)))
-    word = F.get_json_object(v, "$.word")
-    label = F.when(word.isNotNull(), F.get_json_object(v, "$.label"))
-    return messages.select("*", status.alias("status"),
-                           F.when(status.isNull(), word).alias("word"),
-                           F.when(status.isNull(), label).alias("label"),
-                           utc_day_key("kafka_ts").alias("dt"))
+    word = F.col("_p.word")
+    label = F.when(word.isNotNull(), F.col("_p.label"))
+    return parsed.select(*messages.columns, status.alias("status"),
+                         F.when(status.isNull(), word).alias("word"),
+                         F.when(status.isNull(), label).alias("label"),
+                         utc_day_key("kafka_ts").alias("dt"))
 
 
 def valid_logs(classified: DataFrame) -> DataFrame:
