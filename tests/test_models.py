@@ -189,3 +189,21 @@ def test_reorder_model_rows_and_area(spark, small):
     assert rows["train"].rows + rows["test"].rows == labelled
     assert all(0 <= r.roc_area <= 1 for r in rows.values())
     assert rows["test"].roc_area > 0.6
+
+
+def test_itemset_counts_match_brute_force(spark, tiny):
+    from collections import Counter
+    from itertools import combinations
+    lines = spark.read.parquet(f"{tiny}/order_lines.parquet").collect()
+    per_order = {}
+    for r in lines:
+        per_order.setdefault(r.order_id, set()).add(r.product_id)
+    kept = [b for b in per_order.values() if len(b) >= 2]
+    min_count = math.ceil(0.01 * len(kept))
+    got = {tuple(r["items"]): r.freq for r in baskets.frequent_basket_itemsets(spark, tiny).collect()}
+    for items, freq in got.items():
+        assert freq == sum(1 for b in kept if set(items) <= b) >= min_count
+    pairs = Counter(p for b in kept for p in combinations(sorted(b), 2))
+    assert {p for p, c in pairs.items() if c >= min_count} == {k for k in got if len(k) == 2}
+    singles = Counter(i for b in kept for i in b)
+    assert {(i,) for i, c in singles.items() if c >= min_count} == {k for k in got if len(k) == 1}

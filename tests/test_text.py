@@ -85,3 +85,30 @@ def test_frequency_index_orders_by_count_then_text(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = {r.v: r["index"] for r in tfidf.frequency_index(df, "v").collect()}
     assert got == {"10": 0, "9": 1, "b": 2, "z": 3, "a": 4, "k": 5}
+
+
+def _segment_plain(text, words, max_len):
+    import regex
+    out = []
+    if not text:
+        return out
+    for run in regex.findall(r"\p{Han}+|[\p{L}\p{N}--\p{Han}]+", text, flags=regex.V1):
+        if regex.fullmatch(r"\p{Han}+", run):
+            for start in range(len(run)):
+                for n in range(2, max_len + 1):
+                    if start + n <= len(run) and run[start:start + n] in words:
+                        out.append(run[start:start + n])
+        elif len(run) > 1:
+            out.append(run)
+    return out
+
+
+def test_segmentation_matches_plain_python(spark, small):
+    words = {r.word for r in spark.read.parquet(f"{small}/word_dictionary.parquet").collect()
+             if len(r.word) >= 2}
+    max_len = max(len(w) for w in words)
+    arts = {r.doc_id: r.content for r in spark.read.parquet(f"{small}/news_articles.parquet").collect()}
+    got = {r.doc_id: r.seg for r in text.news_segmentation(spark, small).collect()}
+    assert set(got) == set(arts)
+    for doc_id, content in arts.items():
+        assert got[doc_id] == _segment_plain(content, words, max_len), doc_id
