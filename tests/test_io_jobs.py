@@ -212,3 +212,60 @@ def test_heavy_hitters_close_to_exact(spark, small):
     best = exact.groupBy("label").agg(F.max("exact").alias("m"))
     top1 = approx.where("rank = 1").join(exact, ["label", "term"]).join(best, "label")
     assert top1.where("exact != m").count() == 0
+
+
+def _stage_in_turns(spark, tiny, scratch, parts):
+    # Three arrivals; messages are split at random, so later files carry older (late) messages
+    # and some redelivered copies land in a different file from their first delivery.
+    staged = _split_messages(spark, tiny, f"{scratch}/staged", parts)
+    bus = f"{scratch}/bus"
+    os.makedirs(bus)
+    schema = spark.read.parquet(f"{tiny}/log_messages.parquet").schema
+    for i, part in enumerate(staged):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(f"{part}/{name}", f"{bus}/m{i}-{name}")
+        yield bus, schema
+
+
+@pytest.mark.parametrize("name", ["stream_sliding_term_counts", "stream_tumbling_term_counts",
+                                  "stream_producer_hourly_counts"])
+def test_windowed_streams_equal_batch_across_restarts(spark, tiny, scratch, name):
+    from granary.streaming import jobs as stream_jobs
+    from granary.streaming.sinks import read_latest_snapshot
+    build = {
+        "stream_sliding_term_counts": lambda s: stream_jobs.term_counts(s, "30 seconds", "10 seconds"),
+        "stream_tumbling_term_counts": lambda s: stream_jobs.term_counts(s, "5 seconds"),
+        "stream_producer_hourly_counts": stream_jobs.producer_hourly_counts,
+    }[name]
+    for bus, schema in _stage_in_turns(spark, tiny, scratch, 3):
+        counts = build(stream_jobs.file_stream(spark, bus, schema))
+        stream_jobs.snapshot_stream(counts, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = read_latest_snapshot(spark, f"{scratch}/out", counts.schema)
+    want = getattr(logs, name)(spark, tiny)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_message_dedup_exactly_once_across_restarts(spark, tiny, scratch):
+    from granary.streaming import jobs as stream_jobs
+    for bus, schema in _stage_in_turns(spark, tiny, scratch, 3):
+        for _ in range(2):
+            stream_jobs.dedup_messages(stream_jobs.file_stream(spark, bus, schema),
+                                       f"{scratch}/table", f"{scratch}/ck").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/table")
+    want = spark.read.parquet(f"{tiny}/log_messages.parquet").dropDuplicates(log_ops.IDENTITY)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_watermarked_counts_run_in_append_mode(spark, tiny, scratch):
+    from granary.streaming import jobs as stream_jobs
+    schema = spark.read.parquet(f"{tiny}/log_messages.parquet").schema
+    stream = stream_jobs.file_stream(spark, tiny, schema, "log_messages.parquet")
+    counts = stream_jobs.term_counts(stream, "5 seconds", watermark="1 hour")
+    q = (counts.writeStream.format("memory").queryName("wm_counts").outputMode("append")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    emitted = spark.table("wm_counts")
+    full = logs.stream_tumbling_term_counts(spark, tiny)
+    assert emitted.exceptAll(full).count() == 0
