@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from granary.operators import cells as C
 from granary.operators.factorization import factor_tables, top_users
+from granary.operators.metrics import regression_metrics
 from granary.plans import (baskets, factorization, heart, keyed, logs, names, recommend, shop, text,
                            text_models)
 from granary.sources import files
@@ -184,13 +185,49 @@ def news_classifier(spark: SparkSession, base_dir: str, out: str) -> dict:
     return {r.split: r.asDict() for r in text_models.news_bayes_classifier(spark, base_dir).collect()}
 
 
+def _write_centres(spark: SparkSession, centres, path: str) -> None:
+    rows = [(i, [float(x) for x in c]) for i, c in enumerate(centres)]
+    spark.createDataFrame(rows, "cluster int, centre array<double>").write.parquet(path)
+
+
 def news_clusters(spark: SparkSession, base_dir: str, out: str) -> dict:
     """News k-means: assignments, centres and within-cluster sum of squares."""
     run = text_models.fit_news_kmeans(spark, base_dir)
     _parquet(run.output, f"{out}/news_clusters")
+    _write_centres(spark, run.report["centres"], f"{out}/news_centres")
     return {"cost": run.report["cost"], "centres": len(run.report["centres"])}
 
 
+def heart_clusters(spark: SparkSession, base_dir: str, out: str) -> dict:
+    """Screening k-means: each record's cluster and the eight centres."""
+    fit = heart.fit_kmeans(spark, base_dir)
+    _parquet(fit.output, f"{out}/heart_clusters")
+    _write_centres(spark, fit.report["centres"], f"{out}/heart_centres")
+    return {"centres": fit.report["centres"]}
+
+
+def heart_logistic(spark: SparkSession, base_dir: str, out: str) -> dict:
+    """Screening logistic regression: hold-out scores, coefficients, intercept and loss history."""
+    fit = heart.fit_logistic_regression(spark, base_dir)
+    _parquet(fit.output, f"{out}/heart_logistic_scores")
+    return dict(fit.report, test_roc_area=heart.roc_area_check(fit.output, "probability", "label"))
+
+
+def heart_bayes(spark: SparkSession, base_dir: str, out: str) -> dict:
+    """Screening naive Bayes: hold-out predictions and test accuracy."""
+    fit = heart.fit_naive_bayes(spark, base_dir)
+    _parquet(fit.output, f"{out}/heart_bayes_predictions")
+    return {"test_accuracy": heart.accuracy(fit.output)}
+
+
+def als_training(spark: SparkSession, base_dir: str, out: str) -> dict:
+    """Explicit ALS on all ratings: predicted next to observed ratings, with training MSE and RMSE."""
+    preds = factorization.als_training_predictions(spark, base_dir)
+    _parquet(preds, f"{out}/als_training_predictions")
+    err = regression_metrics(spark.read.parquet(f"{out}/als_training_predictions"), "rating", "prediction").first()
+    return {"mse": err.mse, "rmse": err.rmse}
+
+
 def heart_tree(spark: SparkSession, base_dir: str, out: str) -> dict:
     """Decision tree: test error and the learned rules as text."""
     fit = heart.fit_decision_tree(spark, base_dir)
@@ -223,4 +260,8 @@ JOBS: dict[str, Callable[..., dict]] = {
     "news_classifier": news_classifier,
     "news_clusters": news_clusters,
     "heart_tree": heart_tree,
+    "heart_clusters": heart_clusters,
+    "heart_logistic": heart_logistic,
+    "heart_bayes": heart_bayes,
+    "als_training": als_training,
 }
