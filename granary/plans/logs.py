@@ -93,6 +93,11 @@ SELECT topic, kafka_partition, kafka_offset, CAST(pos AS INTEGER) AS pos,
        label
 FROM one"""
 
+DEAD_LETTER_DAILY_RATE_SQL = "WITH " + _CLASSIFIED_CTE + """
+SELECT dt, status AS exceptiontype, count(*) AS messages,
+       count(*) / (SELECT count(*) FROM c c2 WHERE c2.dt = c.dt) AS share_of_day
+FROM c WHERE status IS NOT NULL GROUP BY dt, status"""
+
 # The statement each micro-batch runs, over its terms registered as ``terms``.
 BATCH_WORD_COUNT_SQL = "SELECT term AS word, count(*) AS count FROM terms GROUP BY term"
 
@@ -152,6 +157,22 @@ def daily_label_volume(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.count_distinct("msg_key").alias("producers")))
 
 
+def dead_letter_daily_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and error code, the dead letters and their share of that day's distinct messages.
+
+    A rising share flags a producer sending broken payloads; both counts come
+    from one pass, grouped by day, with the day totals joined back.
+    """
+    classified = _batch_classified(spark, base_dir)
+    per_day = classified.groupBy("dt").agg(F.count(F.lit(1)).alias("_day"))
+    dead = (classified.where(F.col("status").isNotNull())
+            .groupBy("dt", F.col("status").alias("exceptiontype"))
+            .agg(F.count(F.lit(1)).alias("messages")))
+    return (dead.join(per_day, "dt")
+                .select("dt", "exceptiontype", "messages",
+                        (F.col("messages") / F.col("_day")).alias("share_of_day")))
+
+
 def _snapshot_query(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
     root = scratch_path(spark, name)
     counts = build(message_stream(spark, base_dir))

@@ -325,6 +325,11 @@ def reorder_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "split string, rows bigint, roc_area double")
 
 
+def reorder_test_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reorder probability of every candidate product of every 'test' target order."""
+    return score_target_orders(spark, base_dir)
+
+
 def score_target_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of reorder for every 'test' target order and candidate product."""
     model, _, feats = fit_reorder_model(spark, base_dir)

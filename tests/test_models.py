@@ -207,3 +207,11 @@ def test_itemset_counts_match_brute_force(spark, tiny):
     assert {p for p, c in pairs.items() if c >= min_count} == {k for k in got if len(k) == 2}
     singles = Counter(i for b in kept for i in b)
     assert {(i,) for i, c in singles.items() if c >= min_count} == {k for k in got if len(k) == 1}
+
+
+def test_reorder_test_scores_cover_test_candidates(spark, tiny):
+    scores = shop.reorder_test_scores(spark, tiny)
+    cands = shop.reorder_feature_table(spark, tiny).where("eval_set = 'test'").select("order_id", "product_id")
+    assert scores.select("order_id", "product_id").exceptAll(cands).count() == 0
+    assert scores.count() == cands.count()
+    assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
