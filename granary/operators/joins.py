@@ -19,6 +19,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_partitions(spark, per_core: int = 2) -> int:
+    """Partitions for spreading per-row work: the session's shuffle partitions (sized by the
+    operator for the data), but never fewer than ``per_core`` per core."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism * per_core)
+
+
 def salted_pairs(df: DataFrame, key: str, member: str, chunk: int = 2_000,
                  left_suffix: str = "_a", right_suffix: str = "_b") -> DataFrame:
     """All ordered pairs (a, b), a < b, of members that share a key.

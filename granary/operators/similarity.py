@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granary.operators.joins import spread_partitions
+
 
 
 def _masks(a: str) -> dict[str, int]:
@@ -137,9 +139,9 @@ def similarity_join(left: DataFrame, right: DataFrame, a: str = "item_a", b: str
 
     Every pair must be scored, so this is a cross product. The smaller side
     (by a row count) is broadcast when it is under ``max_broadcast_rows``;
-    the other side is spread evenly over ``tasks_per_core`` tasks per core,
-    so the pairs are scored in parallel rather than in the one task that a
-    small, coalesced input would give. Beyond the bound Spark's partitioned
+    the other side is spread evenly over the session's shuffle partitions,
+    and at least ``tasks_per_core`` tasks per core, so the pairs are scored
+    in parallel rather than in the one task a small, coalesced input gives. Beyond the bound Spark's partitioned
     Cartesian product is used. With ``min_score > 0`` the exact bound
     ``2 * min(len) / (len a + len b) >= min_score`` drops pairs before scoring.
     """
@@ -147,7 +149,7 @@ def similarity_join(left: DataFrame, right: DataFrame, a: str = "item_a", b: str
     ls = left.select(a).where(F.col(a).isNotNull()).distinct().withColumn("_la", F.length(a))
     rs = right.select(b).where(F.col(b).isNotNull()).distinct().withColumn("_lb", F.length(b))
     n_left, n_right = ls.count(), rs.count()
-    tasks = max(1, spark.sparkContext.defaultParallelism * tasks_per_core)
+    tasks = spread_partitions(spark, tasks_per_core)
     if min(n_left, n_right) <= max_broadcast_rows:
         if n_right <= n_left:
             pairs = ls.repartition(tasks).crossJoin(F.broadcast(rs))
