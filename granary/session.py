@@ -53,14 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep stream checkpoints or write intermediate tables
     do so under this folder, which on a cluster must be visible to every node.
+    When the session names none, ``_checkpoints`` under the warehouse
+    directory (shared storage on a cluster) is set and used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all "
-            "executors before running jobs that write intermediate results")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
     return root.rstrip("/")
 
 

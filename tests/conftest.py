@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from granary.session import local_session
+from granary.session import ensure_checkpoint_dir, local_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -16,9 +16,8 @@ def sf_dir(sf: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="granary-tests-")
     s = local_session(cores=4, shuffle_partitions=4,
-                      extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-                             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
-    s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+                      extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+    ensure_checkpoint_dir(s, os.path.join(scratch, "checkpoints"))
     yield s
 
 
