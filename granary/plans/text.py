@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IndexToString, RegexTokenizer, StringIndexer, Tokenizer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.hashing import term_slot
 from granary.functions.text import category_after_marker, line_words
+from granary.functions.vectors import vector_entries
 from granary.operators import tfidf
 from granary.operators.segmentation import segment
 from granary.sources.tables import Tables
@@ -170,11 +170,16 @@ def news_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, base_dir: str, num_features: int = 1 << 18) -> DataFrame:
-    """Per article and hash slot, the number of its terms in that slot (HashingTF slots)."""
-    seg = segmented_articles(spark, base_dir)
-    terms = seg.select("doc_id", F.explode("seg").alias("term"))
-    slotted = terms.select("doc_id", term_slot("term", num_features).alias("slot"))
-    return slotted.groupBy("doc_id", "slot").agg(F.count(F.lit(1)).cast("double").alias("count"))
+    """Per article and hash slot, the number of its terms in that slot.
+
+    ``HashingTF`` assigns the slots (MurmurHash3 of the term's UTF-8 bytes,
+    seed 42, modulo ``num_features``); its sparse vectors are read back as
+    (slot, count) entries without densifying.
+    """
+    seg = segmented_articles(spark, base_dir).select("doc_id", "seg")
+    hashed = HashingTF(inputCol="seg", outputCol="tf", numFeatures=num_features).transform(seg)
+    entries = hashed.select("doc_id", F.explode(vector_entries("tf")).alias("e"))
+    return entries.select("doc_id", F.col("e.index").alias("slot"), F.col("e.value").alias("count"))
 
 
 def _label_indexer(articles: DataFrame) -> StringIndexer:

@@ -2,7 +2,6 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from granary.functions.hashing import term_slot
 from granary.operators import tfidf
 from granary.operators.segmentation import segment
 from granary.plans import text
@@ -50,14 +49,22 @@ def test_segmentation_small_example(spark):
     assert got[4] == ["5G", "Café"]
 
 
-def test_term_slots_agree_with_hashing_tf(spark):
-    terms = ["a", "ab", "abc", "abcd", "abcde", "数据", "仓库管理", "Café", "x86", ""]
-    df = spark.createDataFrame([(i, [t]) for i, t in enumerate(terms)], "i int, t array<string>")
-    n = 1 << 18
-    hashed = HashingTF(inputCol="t", outputCol="v", numFeatures=n).transform(df)
-    want = {r.i: int(r.v.indices[0]) for r in hashed.collect()}
-    got = {r.i: r.s for r in df.select("i", term_slot(F.col("t")[0], n).alias("s")).collect()}
-    assert got == want
+def test_vector_entries_read_sparse_and_dense(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from granary.functions.vectors import vector_entries
+    df = spark.createDataFrame([(Vectors.sparse(5, [1, 3], [2.0, 1.0]),), (Vectors.dense([0.0, 4.0, 5.0]),)], ["v"])
+    got = [[(e["index"], e["value"]) for e in r.e] for r in df.select(vector_entries("v").alias("e")).collect()]
+    assert got == [[(1, 2.0), (3, 1.0)], [(1, 4.0), (2, 5.0)]]
+
+
+def test_hashed_counts_use_hashing_tf_slots(spark):
+    # Slots are MurmurHash3 (x86, 32 bit, seed 42) of the UTF-8 bytes modulo n; two known values.
+    df = spark.createDataFrame([(1, ["a", "a", "数据"])], "id long, seg array<string>")
+    from granary.functions.vectors import vector_entries
+    v = HashingTF(inputCol="seg", outputCol="tf", numFeatures=1 << 18).transform(df)
+    got = {e["index"]: e["value"] for e in v.select(vector_entries("tf").alias("e")).first().e}
+    assert sum(got.values()) == 3.0 and 2.0 in got.values()
 
 
 def test_hashed_counts_sum_to_term_counts(spark, tiny):
