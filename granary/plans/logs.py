@@ -117,10 +117,6 @@ def _batch_classified(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify(distinct_messages(Tables(spark, base_dir).log_messages))
 
 
-def _schema_of(df: DataFrame) -> StructType:
-    return df.schema
-
-
 # --- streaming queries -----------------------------------------------------------
 
 def run_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> tuple[str, str]:
@@ -135,7 +131,7 @@ def run_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> t
 def keyword_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid keyword messages as the streaming ingest job wrote them to the day-partitioned log table."""
     log_path, _ = run_ingest(spark, base_dir)
-    schema = _schema_of(valid_logs(_batch_classified(spark, base_dir)))
+    schema = valid_logs(_batch_classified(spark, base_dir)).schema
     return spark.read.schema(schema).parquet(log_path).select(*LOG_COLUMNS)
 
 
