@@ -15,7 +15,7 @@ from granary.operators import reorder
 from granary.operators.ranking import top_k_per_group
 from granary.operators.shop import (distinct_lines, distinct_orders, lines_with_orders,
                                     prior_lines)
-from granary.session import checkpoint_root
+from granary.session import scratch_path
 from granary.sources.tables import Tables
 
 # --- SQL statements of the same results -------------------------------------
@@ -175,13 +175,15 @@ def reorder_features(t: Tables) -> DataFrame:
 
     The deduplicated prior lines feed three aggregates (per product, per
     user, per user and product); each would prune them differently and so
-    scan and shuffle the line table again. They are checkpointed once to the
-    shared checkpoint folder instead, which also cuts the lineage.
+    scan and shuffle the line table again. They are written once as a Parquet
+    table in the shared checkpoint folder instead, which cuts the lineage and
+    lets each aggregate read only its columns.
     """
-    checkpoint_root(t.spark)
     orders = distinct_orders(t.shop_orders)
     lines = distinct_lines(t.order_lines)
-    priors = prior_lines(t.order_lines, t.shop_orders).checkpoint(eager=True)
+    priors_path = scratch_path(t.spark, "prior-lines")
+    prior_lines(t.order_lines, t.shop_orders).write.parquet(priors_path)
+    priors = t.spark.read.parquet(priors_path)
     targets = (orders.where(F.col("eval_set").isin("train", "test"))
                      .select("order_id", "user_id", "eval_set", "order_hour_of_day",
                              "days_since_prior_order"))
