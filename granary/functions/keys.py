@@ -1,4 +1,4 @@
-"""Deterministic keys: seeded hash splits, day and hour keys independent of the session time zone."""
+"""Deterministic keys: seeded hash splits, UTC day keys and UTC instants, independent of the session time zone."""
 
 from __future__ import annotations
 
@@ -35,12 +35,6 @@ def utc_day_key(ts) -> Column:
     return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
 
 
-def utc_hour_start(ts) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    hours = F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
-    return F.timestamp_micros(hours * F.lit(3_600_000_000))
-
 
 def utc_instant(text: str) -> Column:
     """The instant ``text`` (``yyyy-MM-dd HH:mm:ss``) names on the UTC clock."""

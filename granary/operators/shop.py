@@ -22,11 +22,6 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame,
     return lines.join(orders.select("order_id", *order_cols), "order_id")
 
 
-def clean_lines_with_orders(lines: DataFrame, orders: DataFrame,
-                            order_cols=("user_id", "eval_set", "order_number")) -> DataFrame:
-    """Deduplicated lines joined to deduplicated orders."""
-    return lines_with_orders(distinct_lines(lines), distinct_orders(orders), order_cols)
-
 
 def prior_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Deduplicated lines of 'prior' orders with user_id and order_number.

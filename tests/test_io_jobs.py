@@ -269,3 +269,49 @@ def test_watermarked_counts_run_in_append_mode(spark, tiny, scratch):
     emitted = spark.table("wm_counts")
     full = logs.stream_tumbling_term_counts(spark, tiny)
     assert emitted.exceptAll(full).count() == 0
+
+
+def test_libsvm_sql_table_and_csv_round_trips(spark, scratch):
+    with open(f"{scratch}/points.libsvm", "w") as f:
+        f.write("1 1:0.5 3:2.0\n0 2:1.0\n")
+    pts = files.read_libsvm(spark, f"{scratch}/points.libsvm", num_features=4).collect()
+    assert [(p.label, p.features.toArray().tolist()) for p in pts] == [
+        (1.0, [0.5, 0.0, 2.0, 0.0]), (0.0, [0.0, 1.0, 0.0, 0.0])]
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string")
+    b = spark.createDataFrame([(1, 10.0)], "id long, w double")
+    got = files.sql_query(spark, "SELECT a.v, b.w FROM (SELECT * FROM a WHERE id < 5) a JOIN b USING (id)", a=a, b=b)
+    assert [tuple(r) for r in got.collect()] == [("x", 10.0)]
+    files.save_table(a, "round_trip_t")
+    files.save_table(a, "round_trip_t", mode="append")
+    assert spark.table("round_trip_t").count() == 4
+    files.save_table(a, "round_trip_t")
+    assert spark.table("round_trip_t").count() == 2
+    files.write_csv(a, f"{scratch}/csv")
+    back = files.read_delimited(spark, f"{scratch}/csv", ",", "id long, v string")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "x"), (2, "y")]
+
+
+def test_kafka_options():
+    from granary.streaming.bus import kafka_options
+    opts = kafka_options("h1:9092,h2:9092", ["t1", "t2"], max_offsets_per_trigger=1000)
+    assert opts["subscribe"] == "t1,t2" and opts["maxOffsetsPerTrigger"] == "1000"
+    assert opts["kafka.bootstrap.servers"] == "h1:9092,h2:9092"
+
+
+def test_running_counts_with_rocksdb_state(spark, tiny, scratch):
+    from granary.streaming import jobs as stream_jobs
+    from granary.streaming.sinks import read_latest_snapshot
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    stream_jobs.use_rocksdb_state(spark)
+    try:
+        schema = spark.read.parquet(f"{tiny}/log_messages.parquet").schema
+        counts = stream_jobs.term_counts(stream_jobs.file_stream(spark, tiny, schema, "log_messages.parquet"))
+        stream_jobs.snapshot_stream(counts, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    finally:
+        if previous:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    got = read_latest_snapshot(spark, f"{scratch}/out", counts.schema)
+    want = logs.stream_running_term_counts(spark, tiny)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
