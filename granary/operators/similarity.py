@@ -45,31 +45,38 @@ def lcs_score_value(a: str | None, b: str | None) -> float | None:
     return 2.0 * lcs_length(a, b) / (len(a) + len(b))
 
 
-def _lcs_one_to_many(a: str, bs: list[str]) -> np.ndarray:
+def _encode_many(bs: list[str]) -> tuple:
+    """Code points of many strings, longest first, laid out for ``_lcs_one_to_many``."""
+    lens_all = np.fromiter((len(y) for y in bs), dtype=np.int64, count=len(bs))
+    order = np.argsort(-lens_all, kind="stable")
+    lens = lens_all[order]
+    width = int(lens[0]) if len(bs) else 0
+    flat = np.frombuffer("".join([bs[k] for k in order]).encode("utf-32-le"), dtype="<u4")
+    rows = np.repeat(np.arange(len(bs)), lens)
+    cols = np.arange(flat.size) - np.repeat(np.cumsum(lens) - lens, lens)
+    active = np.searchsorted(-lens, -np.arange(width) - 1, side="right")
+    return order, width, flat, rows, cols, active
+
+
+def _lcs_one_to_many(a: str, bs: list[str], encoded: tuple | None = None) -> np.ndarray:
     """LCS lengths of ``a`` (at most 63 code points) against many strings, as uint64 bit vectors.
 
     The strings are visited longest first, so step j only updates the
     strings longer than j: the work is the total length of ``bs``.
+    ``encoded`` is ``_encode_many(bs)`` when the caller reuses it across calls.
     """
     la = len(a)
     if la == 0 or not bs:
         return np.zeros(len(bs), dtype=np.int64)
+    order, width, flat, rows, cols, active = encoded if encoded is not None else _encode_many(bs)
     codes_a = np.frombuffer(a.encode("utf-32-le"), dtype="<u4")
     uniq, inv = np.unique(codes_a, return_inverse=True)
     masks = np.zeros(len(uniq), dtype=np.uint64)
     np.bitwise_or.at(masks, inv, np.left_shift(np.uint64(1), np.arange(la, dtype=np.uint64)))
-    lens_all = np.fromiter((len(y) for y in bs), dtype=np.int64, count=len(bs))
-    order = np.argsort(-lens_all, kind="stable")
-    lens = lens_all[order]
-    width = int(lens[0])
-    flat = np.frombuffer("".join([bs[k] for k in order]).encode("utf-32-le"), dtype="<u4")
     idx = np.minimum(np.searchsorted(uniq, flat), len(uniq) - 1)
     hits = np.where(uniq[idx] == flat, masks[idx], np.uint64(0))
-    rows = np.repeat(np.arange(len(bs)), lens)
-    cols = np.arange(flat.size) - np.repeat(np.cumsum(lens) - lens, lens)
     m = np.zeros((max(width, 1), len(bs)), dtype=np.uint64)
     m[cols, rows] = hits
-    active = np.searchsorted(-lens, -np.arange(width) - 1, side="right")
     full = np.uint64((1 << la) - 1)
     v = np.full(len(bs), full, dtype=np.uint64)
     for j in range(width):
@@ -99,6 +106,7 @@ def _score_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     if _runs(right) < _runs(left):
         left, right = right, left
     out = np.full(len(left), np.nan)
+    cached_ys, cached_encoding = None, None
     i = 0
     while i < len(left):
         j = i + 1
@@ -109,7 +117,10 @@ def _score_batch(a: pd.Series, b: pd.Series) -> pd.Series:
             ks = [k for k in range(i, j) if right[k] is not None and (x or right[k])]
             if len(x) <= 63 and len(ks) >= 8:
                 ys = [right[k] for k in ks]
-                lcs = _lcs_one_to_many(x, ys)
+                # Runs of a cross product repeat the same other side: encode it once.
+                if ys != cached_ys:
+                    cached_ys, cached_encoding = ys, _encode_many(ys)
+                lcs = _lcs_one_to_many(x, ys, cached_encoding)
                 lens = np.fromiter((len(y) for y in ys), dtype=np.int64, count=len(ys))
                 out[ks] = 2.0 * lcs / (len(x) + lens)
             else:
