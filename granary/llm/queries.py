@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.language_id import fit_languages, identify
 from granary.llm.mixing import plan_mix
 from granary.llm.packing import pack_documents
 from granary.llm.rule_ledger import BASE_POLICY, POLICIES, passes, write_ledger
 from granary.llm.sharding import assign_shards
+from granary.llm.splits import is_held_out
 from granary.llm.token_store import read_documents, write_tokens
 from granary.llm.tokenizing import tokenizer_text
 from granary.session import scratch_path
@@ -60,3 +62,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"))
     return assign_shards(docs, "doc_id", [1.0] * N_SHARDS, added=1.0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by models that never saw the held-out quarter."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", is_held_out("doc_id"))
+    models = fit_languages(docs.where("NOT held_out"))
+    return docs.select("doc_id", "held_out", identify(models, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.cross_entropy", "found.rejected")
