@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from granary.llm.language_id import fit_languages, identify
 from granary.llm.mixing import plan_mix
 from granary.llm.packing import pack_documents
+from granary.llm.quality_model import GOOD, features_of, fit_quality, score_quality
 from granary.llm.rule_ledger import BASE_POLICY, POLICIES, passes, write_ledger
 from granary.llm.sharding import assign_shards
 from granary.llm.splits import is_held_out
+from granary.llm.surrogates import replace_entities
 from granary.llm.token_store import read_documents, write_tokens
 from granary.llm.tokenizing import tokenizer_text
 from granary.session import scratch_path
@@ -70,3 +72,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = fit_languages(docs.where("NOT held_out"))
     return docs.select("doc_id", "held_out", identify(models, F.col("text")).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.cross_entropy", "found.rejected")
+
+
+def fit_document_quality(spark: SparkSession, features: DataFrame, tables_dir: str):
+    """The quality model of labelled documents outside the held-out quarter."""
+    labels = (read_table(spark, tables_dir, "labels").where("quality IS NOT NULL")
+              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    return fit_quality(features.where(~is_held_out("doc_id")).join(labels, "doc_id"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document; its features are computed once and stored."""
+    path = scratch_path(spark, "quality-features")
+    docs = read_table(spark, tables_dir, "documents")
+    docs.select("doc_id", features_of(F.col("text")).alias("features")).write.parquet(path)
+    features = spark.read.parquet(path)
+    model = fit_document_quality(spark, features, tables_dir)
+    return (features.select("doc_id", is_held_out("doc_id").alias("held_out"),
+                            score_quality(model, F.col("features")).alias("score"))
+                    .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
+
+
+def private_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced; the environment variable SURROGATE_KEY
+    holds the secret key, so that later runs agree."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return replace_entities(docs, os.environ.get("SURROGATE_KEY", "corpus"))
