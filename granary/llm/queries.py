@@ -13,6 +13,7 @@ from granary.llm.packing import pack_documents
 from granary.llm.quality_model import GOOD, features_of, fit_quality, score_quality
 from granary.llm.rule_ledger import BASE_POLICY, POLICIES, passes, write_ledger
 from granary.llm.sharding import assign_shards
+from granary.llm.shingle_join import near_duplicates
 from granary.llm.splits import is_held_out
 from granary.llm.surrogates import replace_entities
 from granary.llm.token_store import read_documents, write_tokens
@@ -98,3 +99,8 @@ def private_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     holds the secret key, so that later runs agree."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_entities(docs, os.environ.get("SURROGATE_KEY", "corpus"))
+
+
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates(spark, read_table(spark, tables_dir, "documents"))
