@@ -124,15 +124,15 @@ class AdditiveModel:
         return 1 / (1 + np.exp(-total))
 
 
-def fit_quality(rows: DataFrame, key: str = "doc_id", features: str = "features", good: str = "quality") -> AdditiveModel:
-    """The model of about ``TRAIN_ROWS`` labelled rows, picked by a hash of their keys.
-
-    Rows without a label are left out. Without any row, every text scores 1/2.
-    """
-    rows = rows.where(F.col(good).isNotNull())
-    share = min(1.0, TRAIN_ROWS / max(rows.count(), 1))
-    picked = rows.where(F.pmod(F.xxhash64(F.lit("fit"), F.col(key)), F.lit(1_000_000)) < share * 1_000_000)
-    data = picked.select(F.col(features).alias("x"), F.col(good).cast("double").alias("y")).orderBy("x", "y").toPandas()
+def training_rows(labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """About ``TRAIN_ROWS`` of the labels, picked by a hash of their keys; all, if there are fewer."""
+    share = min(1.0, TRAIN_ROWS / max(labels.count(), 1))
+    return labels.where(F.pmod(F.xxhash64(F.lit("fit"), F.col(key)), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def fit_quality(rows: DataFrame, features: str = "features", good: str = "quality") -> AdditiveModel:
+    """The model of ``rows``, a bounded sample of labelled texts. Without any row, every text scores 1/2."""
+    data = rows.select(F.col(features).alias("x"), F.col(good).cast("double").alias("y")).orderBy("x", "y").toPandas()
     table = np.stack(data["x"]).astype(float) if len(data) else np.zeros((1, len(FEATURES)))
     return AdditiveModel(table, data["y"].to_numpy() if len(data) else np.array([0.5]))
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.embedding_links import embedding_links as link_embeddings
 from granary.llm.language_id import fit_languages, identify
 from granary.llm.mixing import plan_mix
 from granary.llm.packing import pack_documents
-from granary.llm.quality_model import GOOD, features_of, fit_quality, score_quality
+from granary.llm.quality_model import GOOD, AdditiveModel, features_of, fit_quality, score_quality, training_rows
 from granary.llm.rule_ledger import BASE_POLICY, POLICIES, passes, write_ledger
 from granary.llm.sharding import assign_shards
 from granary.llm.shingle_join import near_duplicates
@@ -37,10 +38,14 @@ def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """``docs`` as training sequences of at most 4096 tokens."""
+    return pack_documents(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, END_ID)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs all documents into training sequences; a digest of each piece."""
-    pieces = pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"),
-                            SEQUENCE_TOKENS, END_ID)
+    pieces = pack(read_table(spark, tables_dir, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -75,11 +80,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.cross_entropy", "found.rejected")
 
 
-def fit_document_quality(spark: SparkSession, features: DataFrame, tables_dir: str):
-    """The quality model of labelled documents outside the held-out quarter."""
-    labels = (read_table(spark, tables_dir, "labels").where("quality IS NOT NULL")
+def fit_document_quality(spark: SparkSession, docs: DataFrame, features: Column, tables_dir: str) -> AdditiveModel:
+    """The quality model of a bounded sample of labelled documents outside the held-out quarter."""
+    labels = (read_table(spark, tables_dir, "labels").where("quality IS NOT NULL").where(~is_held_out("doc_id"))
               .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    return fit_quality(features.where(~is_held_out("doc_id")).join(labels, "doc_id"))
+    rows = docs.join(F.broadcast(training_rows(labels)), "doc_id")
+    return fit_quality(rows.select(features.alias("features"), "quality"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,19 +94,29 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     docs.select("doc_id", features_of(F.col("text")).alias("features")).write.parquet(path)
     features = spark.read.parquet(path)
-    model = fit_document_quality(spark, features, tables_dir)
+    model = fit_document_quality(spark, features, F.col("features"), tables_dir)
     return (features.select("doc_id", is_held_out("doc_id").alias("held_out"),
                             score_quality(model, F.col("features")).alias("score"))
                     .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
 
 
+def with_surrogates(docs: DataFrame, count: str | None = None) -> DataFrame:
+    """``docs`` with personal data and secrets replaced. The environment variable SURROGATE_KEY holds
+    the secret key; runs with the same key agree."""
+    return replace_entities(docs, os.environ.get("SURROGATE_KEY", "corpus"), count=count)
+
+
 def private_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with personal data and secrets replaced; the environment variable SURROGATE_KEY
-    holds the secret key, so that later runs agree."""
+    """The texts of all documents without personal data and secrets, and how many were replaced."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return replace_entities(docs, os.environ.get("SURROGATE_KEY", "corpus"))
+    return with_surrogates(docs, "n_replaced")
 
 
 def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates(spark, read_table(spark, tables_dir, "documents"))
+
+
+def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all embeddings, whatever their labels."""
+    return link_embeddings(spark, read_table(spark, tables_dir, "embeddings"))

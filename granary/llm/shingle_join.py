@@ -194,3 +194,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
         "set", F.coalesce("root", "first_key").alias("component_id"))
     return sets.join(named, "set", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest key.
+
+    Of repeated rows, and of equal texts without a key, one stays.
+    """
+    path = scratch_path(spark, "groups")
+    near_duplicates(spark, docs, key, text).write.parquet(path)
+    groups = spark.read.parquet(path)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    # Rows that their key doesn't tell apart are few; only they are compared by text.
+    shared = groups.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col(key).alias("_key"))
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    rows = docs.join(copies, key, "left_anti")
+    if shared.isEmpty():
+        return rows
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    return rows.join(shared, same, "left_anti").union(rows.join(shared, same, "left_semi").dropDuplicates([key, text]))

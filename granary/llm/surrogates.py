@@ -87,8 +87,8 @@ def find_entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
 
 
-def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with each entity in ``text`` replaced by its surrogate, and ``n_replaced``.
+def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
+    """``docs`` with each entity in ``text`` replaced by its surrogate; ``count`` may name a column for how many.
 
     The secret ``key`` fixes all surrogates: one entity reads the same in every document, two
     entities never merge, and without the key nothing leads back. Texts without entities, and null
@@ -98,13 +98,13 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
         raise ValueError("the key may hold letters, digits, - and _ only")
     rest = (f"array_join(transform(split(_text, {_quoted(ANY)}, -1), (gap, n) -> "
             f"concat(gap, coalesce(get(_new, n), ''))), '')")
-    return (docs.withColumn("_text", F.col(text))
+    done = (docs.withColumn("_text", F.col(text))
                 .withColumn("_found", F.when(F.col(text).rlike(ANY), find_entities(F.col(text))))
                 .withColumn("_new", F.expr(f"transform(_found, e -> {surrogate_sql('e', key)})"))
-                .withColumn(text, F.expr(f"CASE WHEN _found IS NULL THEN _text ELSE {rest} END"))
-                .withColumn("n_replaced", F.coalesce(F.size("_found"), F.lit(0)).cast("long"))
-                .withColumn("n_replaced", F.greatest("n_replaced", F.lit(0)))
-                .drop("_text", "_found", "_new"))
+                .withColumn(text, F.expr(f"CASE WHEN _found IS NULL THEN _text ELSE {rest} END")))
+    if count:
+        done = done.withColumn(count, F.when(F.col("_found").isNull(), 0).otherwise(F.size("_found")).cast("long"))
+    return done.drop("_text", "_found", "_new")
 
 
 def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
