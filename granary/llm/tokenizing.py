@@ -14,8 +14,10 @@ from itertools import repeat
 import numpy as np
 
 # Where these occur, words do not stand alone: such a text is encoded as one unit.
-_RUNS = ["  ", " \n", "\n ", "\n\n", "\0", "\t", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0",
-         "\u1680", *map(chr, range(0x2000, 0x200B)), "\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+_RUNS = ["  ", " \n", "\n ", "\n\n", "\0", "\t", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "\x1f"]
+_ALL_RUNS = [*_RUNS, "\x85", "\xa0", "\u1680", *map(chr, range(0x2000, 0x200B)), "\u2028", "\u2029", "\u202f", "\u205f",
+             "\u3000"]
+_STOPS = (".", ",")
 MAX_WORDS = 900_000
 MAX_IDS = 16_000_000
 
@@ -38,10 +40,11 @@ class WordEncoder:
         # What to put between new words to find where the ids of each end.
         self.mark = next(m for m in ("\n", " \0 ") if len(self._ids("a" + m + "a")) == 3)
         self.mark_id = self._ids("a" + self.mark + "a")[1]
+        self.stop_ids = {stop: self._ids("a" + stop)[1] for stop in _STOPS}
         self._clear()
 
     def _clear(self) -> None:
-        self.slots: dict = {}
+        self.slots: dict[str, int] = {}
         self.starts = np.zeros(1024, np.int64)
         self.lengths = np.zeros(1024, np.int64)
         self.ids = np.zeros(4096, np.uint32)
@@ -51,34 +54,45 @@ class WordEncoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     @staticmethod
-    def _units(text: str) -> list:
-        """The text's words and line ends; \\0 marks a word that no space precedes, a tuple
+    def _units(text: str) -> list[str]:
+        """The text's words and line ends; \\0 marks a word that no space precedes, \\0\\0
         a text that must be encoded as a whole."""
-        if text[:1] in ("", " ", "\n") or text[-1] in " \n" or any(run in text for run in _RUNS):
-            return [(text,)]
+        if text[:1] in ("", " ", "\n") or text[-1] in " \n":
+            return ["\0\0" + text]
+        for run in _RUNS if text.isascii() else _ALL_RUNS:
+            if run in text:
+                return ["\0\0" + text]
         return ("\0" + text.replace("\n", " \n \0")).split(" ")
 
-    def _learn(self, units: list) -> None:
-        coded, lengths, words = [], np.zeros(len(units), np.int64), []
-
-        def flush():
-            ids = np.asarray(self._ids(self.mark.join(t for _, t in words)), np.uint32)
-            marks = np.flatnonzero(ids == self.mark_id)
-            ends = np.append(marks, len(ids))
-            assert len(ends) == len(words), "a word holds the mark"
-            lengths[[i for i, _ in words]] = np.diff(ends, prepend=-1) - 1
-            coded.append(np.delete(ids, marks))
-            words.clear()
-
-        for i, unit in enumerate(units):
-            if isinstance(unit, str) and unit != "\n":
-                words.append((i, unit[1:] if unit[0] == "\0" else " " + unit))
-            if words and (len(words) == 200 or i + 1 == len(units) or words[-1][0] < i):
-                flush()
-            if not isinstance(unit, str) or unit == "\n":
-                coded.append(np.asarray(self._ids(unit if isinstance(unit, str) else unit[0]), np.uint32))
-                lengths[i] = len(coded[-1])
-        flat = np.concatenate(coded)
+    def _learn(self, units: list[str]) -> None:
+        """Encodes new units and gives them slots. A stop or comma after a letter is an id of its own,
+        so words that differ only there are encoded once."""
+        ended = [u for u in units if u[-1:] in _STOPS and u[-2:-1].isalpha() and u[:2] != "\0\0"]
+        if ended:
+            stems = [u[:-1] for u in ended]
+            rest = set(units).difference(ended).union(stems).difference(self.slots)
+            if rest:
+                self._learn(list(rest))
+            slots = np.fromiter(map(self.slots.__getitem__, stems), np.int64, len(stems))
+            ids, lengths = self._gather(slots)
+            stops = np.fromiter((self.stop_ids[u[-1]] for u in ended), np.uint32, len(ended))
+            self._store(ended, lengths + 1, np.insert(ids, np.cumsum(lengths), stops))
+            return
+        plain = [u for u in units if u[:2] != "\0\0" and u != "\n"]
+        alone = [u for u in units if u[:2] == "\0\0" or u == "\n"]
+        coded = [np.asarray(self._ids(u.removeprefix("\0\0")), np.uint32) for u in alone]
+        lengths = [np.fromiter(map(len, coded), np.int64, len(coded))]
+        texts = [u[1:] if u[:1] == "\0" else " " + u for u in plain]
+        for at in range(0, len(texts), 500):
+            ids = np.asarray(self._ids(self.mark.join(texts[at:at + 500])), np.uint32)
+            marked = ids == self.mark_id
+            ends = np.append(np.flatnonzero(marked), len(ids))
+            assert len(ends) == len(texts[at:at + 500]), "a word holds the mark"
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+            coded.append(ids[~marked])
+        self._store(alone + plain, np.concatenate(lengths), np.concatenate(coded))
+
+    def _store(self, units: list[str], lengths: np.ndarray, flat: np.ndarray) -> None:
         first = len(self.slots)
         self.starts = _room(self.starts, first, len(units))
         self.lengths = _room(self.lengths, first, len(units))
@@ -89,11 +103,16 @@ class WordEncoder:
         self.used += len(flat)
         self.slots.update(zip(units, range(first, first + len(units)), strict=True))
 
+    def _gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of units in a row, and each one's number of ids."""
+        lengths = self.lengths[slots]
+        where = np.repeat(self.starts[slots] - np.cumsum(lengths) + lengths, lengths)
+        return self.ids[where + np.arange(len(where))], lengths
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row (uint32) and each text's number of ids."""
-        if len(self.slots) > MAX_WORDS or self.used > MAX_IDS:
-            self._clear()
-        units: list = []
+        known, used = len(self.slots), self.used
+        units: list[str] = []
         ends = []
         for text in texts:
             units += self._units(text)
@@ -104,10 +123,12 @@ class WordEncoder:
             missing = [units[i] for i in new.tolist()]
             self._learn(list(dict.fromkeys(missing)))
             slots[new] = np.fromiter(map(self.slots.__getitem__, missing), np.int64, len(missing))
-        lengths = self.lengths[slots]
+        ids, lengths = self._gather(slots)
         until = np.cumsum(lengths)
-        where = np.repeat(self.starts[slots] - until + lengths, lengths)
-        ids = self.ids[where + np.arange(len(where))]
+        if len(self.slots) > MAX_WORDS or self.used > MAX_IDS:  # full: the first words met stay
+            for unit in [*self.slots][known:] if known else []:
+                del self.slots[unit]
+            self.used = used
         text_ends = until[np.asarray(ends, np.int64) - 1] if texts else np.zeros(0, np.int64)
         return ids, np.diff(text_ends, prepend=0)
 
