@@ -16,7 +16,8 @@ from granary.session import scratch_path
 COSINE = 0.9
 # Axes and tiles are laid out on at most about this many vectors; every vector is compared.
 LAYOUT_ROWS = 20_000
-TILE_ROWS = 2_000
+TILE_ROWS = 8_000
+BLOCK_ROWS = 1_000
 MAX_TILES = 4_096
 LEADING = 12
 STEPS = (12, 24, 48)
@@ -90,17 +91,16 @@ def similar_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return pairs
 
 
-def _forest(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The smallest row that links reach from each row."""
-    part = np.arange(n)
+def _forest(part: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``part``, the smallest row known to be reached from each row, with the links from ``x`` to ``y`` added."""
     while len(x):
-        least = np.minimum(part[x], part[y])
-        before = part.copy()
-        np.minimum.at(part, x, least)
-        np.minimum.at(part, y, least)
-        part = part[part]
-        if (part == before).all():
-            break
+        one, two = part[x], part[y]
+        apart = one != two
+        x, y, one, two = x[apart], y[apart], one[apart], two[apart]
+        part = part.copy()
+        np.minimum.at(part, np.maximum(one, two), np.minimum(one, two))
+        while (part != part[part]).any():
+            part = part[part]
     return part
 
 
@@ -115,14 +115,14 @@ def _compare(layout: Layout):
         within = group["a"].iloc[0] == group["b"].iloc[0]
         links, part = np.zeros(len(group), np.int64), np.arange(len(group))
         if within or tile.min() != tile.max():
-            x, y = similar_pairs(turned[one], turned[two])
-            x, y = one[x], two[y]
-            if within:
-                x, y = x[x < y], y[x < y]
-            exact = np.einsum("ij,ij->i", points[x], points[y]) >= COSINE if len(x) < 2_000_000 else np.ones(len(x), bool)
-            x, y = x[exact], y[exact]
-            links = (np.bincount(x, copies[y], len(group)) + np.bincount(y, copies[x], len(group))).astype(np.int64)
-            part = _forest(len(group), x, y)
+            for at in range(0, len(one), BLOCK_ROWS):
+                rows, others = one[at:at + BLOCK_ROWS], two[at:] if within else two
+                x, y = similar_pairs(turned[rows], turned[others])
+                x, y = rows[x], others[y]
+                real = (np.einsum("ij,ij->i", points[x], points[y]) >= COSINE) & (x < y if within else True)
+                x, y = x[real], y[real]
+                links += (np.bincount(x, copies[y], len(group)) + np.bincount(y, copies[x], len(group))).astype(np.int64)
+                part = _forest(part, x, y)
         ids = group["rep"].to_numpy()
         out = pd.DataFrame({"rep": ids, "links": links, "other": ids[part]})
         return out[links > 0]
