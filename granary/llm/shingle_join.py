@@ -123,6 +123,34 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
 
 
+def _meeting(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs that share as many shingles at their starts as similar sets of their sizes must."""
+    held = members.select("g", "set", "shingles")
+    needed = f"(({PERCENT} * (n_a + n_b) + {99 + PERCENT}) div {100 + PERCENT})"
+    return (pairs.join(held.withColumnRenamed("set", "a"), "a").join(held.toDF("g", "b", "_"), ["g", "b"])
+                 .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shingles").alias("shared"))
+                 .where(f"shared > {needed} - ({PERCENT} * greatest(n_a, n_b) + 99) div 100").select("a", "b"))
+
+
+def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray) -> DataFrame:
+    """The pairs (a, b) of sets that are similar; the sets are read again from one text each."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, hashes in shingle_sets(_rows(batches)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_id(hashes)], pa.int64()), pa.array([in_global_order(hashes, common)], pa.list_(pa.int64()))],
+                ["set", "hashes"])
+
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("set").join(classes, "set").select("row.*").checkpoint()
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    same = texts["text_hash"].eqNullSafe(wanted["text_hash"]) & texts["key"].eqNullSafe(wanted["key"])
+    hashes = (texts.join(wanted, same, "left_semi").select("text_hash", "text")
+                   .mapInArrow(whole, "set long, hashes array<long>").dropDuplicates(["set"]))
+    return (pairs.join(hashes.toDF("b", "of_b"), "b").join(hashes.toDF("a", "of_a"), "a")
+                 .select("a", "b", "of_a", "of_b").sortWithinPartitions("a", "of_b").mapInArrow(_similar, "a long, b long"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) for each document.
 
@@ -137,35 +165,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
     _write_prefixes(texts, common, f"{path}/prefixes")
     sets = spark.read.parquet(f"{path}/prefixes")
     classes = (sets.where("set IS NOT NULL").groupBy("set")
-                   .agg(F.min("key").alias("first_key"), F.min("text_hash").alias("text_hash")))
+                   .agg(F.min("key").alias("first_key"), F.max(F.struct("key", "text_hash")).alias("row")))
 
-    # Sets that start with a common shingle are candidates. Many shingles gather the same sets: one of them is enough.
+    # Sets that start with a common shingle are candidates. Shingles that gather the same sets make one group.
     same = Window.partitionBy("h")
     starts = (sets.where("set IS NOT NULL").select("set", "n", "start").dropDuplicates(["set"])
                   .select("set", "n", F.explode("start").alias("h"))
                   .withColumn("_n", F.count(F.lit(1)).over(same)).where("_n > 1")
                   .withColumn("_sum", F.sum(F.shiftright(F.xxhash64("set"), 20)).over(same)))
-    members = starts.select(F.xxhash64("_n", "_sum").alias("g"), "set", "n").distinct()
+    members = starts.groupBy(F.xxhash64("_n", "_sum").alias("g"), "set", "n").agg(F.count(F.lit(1)).alias("shingles"))
     (members.withColumn("place", F.row_number().over(Window.partitionBy("g").orderBy("set")))
             .write.parquet(f"{path}/members"))
     members = spark.read.parquet(f"{path}/members")
 
-    wanted = members.select("set").distinct().join(classes, "set").select("text_hash")
-    wanted.write.parquet(f"{path}/wanted")
-    wanted = spark.read.parquet(f"{path}/wanted")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes in shingle_sets(_rows(batches)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_id(hashes)], pa.int64()), pa.array([in_global_order(hashes, common)], pa.list_(pa.int64()))],
-                ["set", "hashes"])
-
-    (texts.join(wanted, "text_hash", "left_semi").select("text_hash", "text")
-          .mapInArrow(whole, "set long, hashes array<long>").dropDuplicates(["set"]).write.parquet(f"{path}/sets"))
-    hashes = spark.read.parquet(f"{path}/sets")
-
     # Each round compares the next few members of every group with all later ones that no link joins
     # to them yet. Groups of near copies are joined by their first member and need no further pairs.
     at, until, part_of, links = 1, 2, None, None
@@ -180,10 +192,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
         pairs = (first.join(later, "g").where(
             "p.place < q.place AND p.part != q.part AND "
             f"100 * least(p.n, q.n) >= {PERCENT} * greatest(p.n, q.n)")
-            .select(F.col("p.set").alias("a"), F.col("q.set").alias("b")).distinct())
-        found = (pairs.join(hashes.toDF("b", "of_b"), "b").join(hashes.toDF("a", "of_a"), "a")
-                      .select("a", "b", "of_a", "of_b").sortWithinPartitions("a", "of_b")
-                      .mapInArrow(_similar, "a long, b long").checkpoint())
+            .selectExpr("p.set AS a", "q.set AS b", "p.n AS n_a", "q.n AS n_b").distinct())
+        _meeting(pairs, members).write.parquet(f"{path}/pairs-{at}")
+        found = _links(texts, classes, spark.read.parquet(f"{path}/pairs-{at}"), common).checkpoint()
         links = found if links is None else links.union(found)
         part_of = connected_components(links)
         at, until = until, until * 16
