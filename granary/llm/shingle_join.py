@@ -173,9 +173,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
                   .select("set", "n", F.explode("start").alias("h"))
                   .withColumn("_n", F.count(F.lit(1)).over(same)).where("_n > 1")
                   .withColumn("_sum", F.sum(F.shiftright(F.xxhash64("set"), 20)).over(same)))
-    members = starts.groupBy(F.xxhash64("_n", "_sum").alias("g"), "set", "n").agg(F.count(F.lit(1)).alias("shingles"))
-    (members.withColumn("place", F.row_number().over(Window.partitionBy("g").orderBy("set")))
-            .write.parquet(f"{path}/members"))
+    members = (starts.groupBy("_n", "_sum", "set", "n").agg(F.count(F.lit(1)).alias("shingles"))
+                     .withColumn("g", F.xxhash64("_n", "_sum"))
+                     .withColumn("_met", F.sum(F.col("_n") * F.col("shingles")).over(Window.partitionBy("set"))))
+    # The set that meets the most others leads its groups: of near copies, what they were copied from.
+    (members.withColumn("place", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("_met"), "set")))
+            .select("g", "set", "n", "shingles", "place").write.parquet(f"{path}/members"))
     members = spark.read.parquet(f"{path}/members")
 
     # Each round compares the next few members of every group with all later ones that no link joins
