@@ -24,8 +24,8 @@ from granary.session import scratch_path
 PERCENT = 75
 # Frequencies only order the sets: one text in SAMPLED is counted, and at most MAX_COMMON shingles
 # seen COMMON times or more go last. Any order gives the same links.
-SAMPLED = 8
-COMMON = 6
+SAMPLED = 4
+COMMON = 4
 MAX_COMMON = 500_000
 BROADCAST_ROWS = 1_000_000
 
@@ -125,11 +125,13 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meeting(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs that share as many shingles at their starts as similar sets of their sizes must."""
-    held = members.select("g", "set", "shingles")
+    ends = pairs.select("a").union(pairs.select("b")).distinct().toDF("set")
+    held = (members.join(ends, "set").groupBy("set").agg(F.flatten(F.collect_list(F.expr(
+        "transform(sequence(1L, shingles), i -> xxhash64(g, i))"))).alias("starts")))
     needed = f"(({PERCENT} * (n_a + n_b) + {99 + PERCENT}) div {100 + PERCENT})"
-    return (pairs.join(held.withColumnRenamed("set", "a"), "a").join(held.toDF("g", "b", "_"), ["g", "b"])
-                 .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shingles").alias("shared"))
-                 .where(f"shared > {needed} - ({PERCENT} * greatest(n_a, n_b) + 99) div 100").select("a", "b"))
+    return (pairs.join(held.toDF("a", "of_a"), "a").join(held.toDF("b", "of_b"), "b")
+                 .where(f"size(array_intersect(of_a, of_b)) > {needed} - ({PERCENT} * greatest(n_a, n_b) + 99) div 100")
+                 .select("a", "b"))
 
 
 def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -200,7 +202,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
         found = _links(texts, classes, spark.read.parquet(f"{path}/pairs-{at}"), common).checkpoint()
         links = found if links is None else links.union(found)
         part_of = connected_components(links)
-        at, until = until, until * 16
+        at, until = until, until * 4
 
     linked = part_of.toDF("set", "component").join(classes, "set")
     roots = linked.groupBy("component").agg(F.min("first_key").alias("root"))
