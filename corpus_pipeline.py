@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the mix into training sequences of token ids."""
-    return queries.pack(docs)
+    return queries.pack(docs, keep_words=False)
 
 
 STAGES = [

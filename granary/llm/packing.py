@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.tokenizing import encoded_groups, shared_encoder
+from granary.llm.tokenizing import WordEncoder, encoded_groups, shared_encoder
 
 GROUP_TOKENS = 1_000_000
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -105,14 +105,15 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 2,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
+                   key: str = "doc_id", text: str = "text", keep_words: bool = True) -> DataFrame:
     """Sequences of at most ``capacity`` tokens: a row for each piece of a document in them.
 
     Each partition packs the documents it holds in groups of about ``GROUP_TOKENS`` tokens, so
     nothing is shuffled and memory is bounded. ``end_id`` closes each document; a null text
     counts as empty. Rows that share a key are packed each on its own. ``ids`` holds a piece's
     token ids as ``uint32`` bytes; ``sequence_id`` is unique, and pieces lie in a sequence
-    without gaps from ``offset`` 0.
+    without gaps from ``offset`` 0. With ``keep_words``, workers keep the words they know between tasks,
+    which saves time and costs some hundred MB each.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +138,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, e
                 start, length, lengths[doc], first + window, offset)), pieces]
             return pa.RecordBatch.from_arrays(columns, NAMES), int(window[-1]) + 1
 
-        for group_keys, group_ids, group_counts in encoded_groups(rows, shared_encoder(tokenizer_json), end_id):
+        encoder = (shared_encoder if keep_words else WordEncoder)(tokenizer_json)
+        for group_keys, group_ids, group_counts in encoded_groups(rows, encoder, end_id):
             keys += group_keys
             ids.append(group_ids)
             counts.append(group_counts)

@@ -38,9 +38,9 @@ def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def pack(docs: DataFrame) -> DataFrame:
+def pack(docs: DataFrame, keep_words: bool = True) -> DataFrame:
     """``docs`` as training sequences of at most 4096 tokens."""
-    return pack_documents(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, END_ID)
+    return pack_documents(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, END_ID, keep_words=keep_words)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
