@@ -90,12 +90,14 @@ def segmentation(spark: SparkSession, base_dir: str, out: str) -> dict:
 
 
 def segmented_load(spark: SparkSession, base_dir: str, out: str, table: str = "segmented_news") -> dict:
-    """Stores the corpus lines as text files, declares a table over them and overwrites its rows."""
+    """Stores the corpus lines as text files, declares a table over them and overwrites ``table`` with
+    the lines, their words and their categories."""
     lines = spark.read.parquet(f"{base_dir.rstrip('/')}/segmented_lines.parquet").select("line")
     staged = f"{out}/segmented_lines_text"
     lines.write.mode("errorifexists").text(staged)
-    files.external_table(spark, table, "content string", f"{out}/segmented_news_table", sep="\u0001")
-    files.load_overwrite(files.read_lines(spark, staged), table)
+    files.external_table(spark, f"{table}_lines", "line string", staged, sep=None)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (content string, words array<string>, category string) USING parquet")
+    files.load_overwrite(text.split_lines(spark.table(f"{table}_lines")), table)
     loaded = spark.table(table)
     return {"rows": loaded.count()}
 
@@ -120,7 +122,7 @@ def merge_contact_cells(spark: SparkSession, base_dir: str, out: str, base_path:
     else:
         contacts = spark.read.parquet(f"{base_dir.rstrip('/')}/contacts.parquet")
         puts = C.rows_to_cells(contacts, "phone", keyed.CONTACT_CELLS, "updated_at")
-        merged = C.put_cells(spark.read.parquet(base_path), puts, keyed.CONTACT_FAMILIES)
+        merged = C.put_cells(spark.read.parquet(base_path), puts, keyed.CONTACT_FAMILIES, keyed.CONTACT_CELLS)
     C.write_cells(merged, f"{out}/contact_cells_merged")
     return {"cells": spark.read.parquet(f"{out}/contact_cells_merged").count()}
 

@@ -52,9 +52,16 @@ def check_families(puts: DataFrame, families) -> None:
         raise ValueError(f"puts to undeclared column families: {sorted({r.family for r in bad})}")
 
 
-def put_cells(base: DataFrame | None, puts: DataFrame, families) -> DataFrame:
-    """Merges ``puts`` into ``base`` (or a fresh table), newest cell winning."""
-    check_families(puts, families)
+def put_cells(base: DataFrame | None, puts: DataFrame, families, mapping: dict | None = None) -> DataFrame:
+    """Merges ``puts`` into ``base`` (or a fresh table), newest cell winning.
+
+    Puts made by ``rows_to_cells`` name their ``mapping``, which is checked without reading them;
+    other puts are scanned for undeclared families first.
+    """
+    if mapping is None:
+        check_families(puts, families)
+    elif unknown := {family for family, _ in mapping.values()} - set(families):
+        raise ValueError(f"puts to undeclared column families: {sorted(unknown)}")
     merged = puts.select(*CELL_COLUMNS)
     if base is not None:
         merged = base.select(*CELL_COLUMNS).unionByName(merged)

@@ -39,12 +39,11 @@ def salted_pairs(df: DataFrame, key: str, member: str, chunk: int = 2_000,
     Columns of ``df`` other than ``key`` appear twice, with the two suffixes.
     """
     # Only hot keys need slicing; there are at most rows / chunk of them, so
-    # their table is small enough to broadcast and the rows never shuffle to
-    # one task just to learn their slice count.
+    # adaptive execution broadcasts their table once it has seen its size.
     hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > chunk)
              .select(key, F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_s")))
-    sliced = (df.join(bounded_broadcast(hot), key, "left")
+    sliced = (df.join(hot, key, "left")
                 .withColumn("_s", F.coalesce(F.col("_s"), F.lit(1))))
     others = [c for c in df.columns if c != key]
     left = sliced.select(

@@ -29,28 +29,30 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 # The fields read from a message, plus the parser's record of unparsable input.
-MESSAGE_SCHEMA = "word string, label string, _corrupt_record string"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+MESSAGE_SCHEMA = "value struct<word: string, label: string>, end long, _corrupt_record string"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def classify(messages: DataFrame) -> DataFrame:
     """Adds ``status`` (null when valid, else the dead-letter code), ``word``, ``label`` and ``dt``.
 
-    Each value is parsed once. It is a JSON object when the parser returns a
-    record without flagging it as corrupt (arrays, scalars, ``null`` and
-    broken text are flagged) and it ends with its closing brace; word and
-    label keep their text, key case matters, extra keys are ignored and JSON
+    Each value is parsed once, as one member of an object that ends with the value's checksum. Only a
+    whole JSON object leaves both readable: arrays, scalars, ``null``, broken text and text after the
+    object do not. Word and label keep their text, key case matters, extra keys are ignored and JSON
     null reads as null.
     """
     v = F.col("value")
-    parsed = messages.select("*", F.from_json(v, MESSAGE_SCHEMA, _PARSE_OPTIONS).alias("_p"))
+    whole = F.concat(F.lit('{"value":'), v, F.lit(',"end":'), F.crc32(v.cast("binary")), F.lit("}"))
+    parsed = messages.select("*", F.from_json(whole, MESSAGE_SCHEMA, _PARSE_OPTIONS).alias("_p"))
     blank = v.isNull() | v.rlike("^\\s*$")
-    is_object = (F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
-                 & F.rtrim(v).endswith("}"))
+    is_object = F.coalesce(F.col("_p.value").isNotNull() & F.col("_p._corrupt_record").isNull()
+                           & (F.col("_p.end") == F.crc32(v.cast("binary")))
+                           & (F.size(F.json_object_keys(whole)) == 2), F.lit(False))
     status = (F.when(blank, F.lit(EMPTY_MESSAGE))
                .when(~is_object, F.lit(MALFORMED_JSON)))
-    word = F.col("_p.word")
-    label = F.when(word.isNotNull(), F.col("_p.label"))
+    word = F.col("_p.value.word")
+    label = F.when(word.isNotNull(), F.col("_p.value.label"))
     return parsed.select(*messages.columns, status.alias("status"),
                          F.when(status.isNull(), word).alias("word"),
                          F.when(status.isNull(), label).alias("label"),

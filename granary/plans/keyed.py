@@ -86,7 +86,7 @@ DEFAULT_PREFIX_VALUE = ("geo", "")
 def contact_cells(contacts: DataFrame) -> DataFrame:
     """The newest cell per phone, family and qualifier of a contact table."""
     raw = C.rows_to_cells(contacts, "phone", CONTACT_CELLS, "updated_at")
-    return C.put_cells(None, raw, CONTACT_FAMILIES)
+    return C.put_cells(None, raw, CONTACT_FAMILIES, CONTACT_CELLS)
 
 
 def contact_records(cells: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def cell_table_merge(spark: SparkSession, base_dir: str, cutoff: str = "2026-04-
     cut = utc_instant(cutoff)
     base = contact_cells(contacts.where(F.col("updated_at") < cut))
     puts = C.rows_to_cells(contacts.where(F.col("updated_at") >= cut), "phone", CONTACT_CELLS, "updated_at")
-    return C.put_cells(base, puts, CONTACT_FAMILIES)
+    return C.put_cells(base, puts, CONTACT_FAMILIES, CONTACT_CELLS)
 
 
 def cells_to_search_documents(spark: SparkSession, base_dir: str, index: str = "contacts") -> DataFrame:

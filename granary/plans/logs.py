@@ -110,7 +110,7 @@ def _message_schema(spark: SparkSession, base_dir: str) -> StructType:
 
 def message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``log_messages`` table of ``base_dir`` read as a file stream."""
-    return jobs.file_stream(spark, base_dir, _message_schema(spark, base_dir), "log_messages.parquet")
+    return jobs.table_stream(spark, base_dir, "log_messages", _message_schema(spark, base_dir))
 
 
 def _batch_classified(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -150,7 +150,11 @@ def document_tfidf_weights(spark: SparkSession, base_dir: str, min_idf: float =
 
 def segmented_news_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each corpus line as content, its words and its category (null without a marker)."""
-    lines = _lines(spark, base_dir)
+    return split_lines(_lines(spark, base_dir))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Each ``line`` as content, words and category."""
     return lines.select(F.col("line").alias("content"), line_words("line").alias("words"),
                         category_after_marker("line").alias("category"))
 

@@ -65,10 +65,14 @@ def sql_query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
     return spark.sql(sql)
 
 
-def external_table(spark: SparkSession, name: str, schema_ddl: str, location: str, sep: str = ",") -> None:
-    """Declares table ``name`` over existing delimited files at ``location`` (no data is moved)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING csv "
-              f"OPTIONS (sep '{sep}', quote '', escape '') LOCATION '{location}'")
+def external_table(spark: SparkSession, name: str, schema_ddl: str, location: str, sep: str | None = ",") -> None:
+    """Declares table ``name`` over existing delimited files at ``location`` (no data is moved).
+
+    Values keep their spaces. Without ``sep`` each whole line is the value of one column, empty lines included.
+    """
+    kind = "text" if sep is None else (
+        f"csv OPTIONS (sep '{sep}', quote '', escape '', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING {kind} LOCATION '{location}'")
 
 
 def load_overwrite(df: DataFrame, table: str) -> None:
@@ -77,17 +81,18 @@ def load_overwrite(df: DataFrame, table: str) -> None:
 
 
 def write_lines(df: DataFrame, path: str, sep: str = "\t", order=None, mode: str = "errorifexists") -> None:
-    """Each row as one ``sep``-joined text line; with ``order`` the files are globally sorted."""
+    """Each row as one ``sep``-joined text line, a null as an empty field; with ``order`` the files are
+    globally sorted."""
     out = df
     if order is not None:
         out = out.orderBy(*order)
-    out.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")) \
+    out.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]).alias("value")) \
        .write.mode(mode).text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV output, replacing a previous run's output at ``path``."""
-    df.write.mode("overwrite").csv(path)
+    df.write.mode("overwrite").csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 
 def kafka_options(servers: str, topics: str | list[str], starting: str = "earliest",
-                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Reader options for one or more topics (comma-separated or a list)."""
+                  max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True) -> dict[str, str]:
+    """Reader options for one or more topics (comma-separated or a list).
+
+    The stream fails when offsets it still needs have expired, unless told to go on without them.
+    """
     topics = topics if isinstance(topics, str) else ",".join(topics)
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": starting,
-            "failOnDataLoss": "false"}
+            "failOnDataLoss": "true" if fail_on_data_loss else "false"}
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts

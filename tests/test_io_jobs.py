@@ -44,7 +44,10 @@ def test_segmented_load_replaces_rows(spark, tiny, scratch):
     report = jobs.segmented_load(spark, tiny, scratch, table="seg_load_test")
     n = spark.read.parquet(f"{tiny}/segmented_lines.parquet").count()
     assert report["rows"] == n
-    files.load_overwrite(spark.createDataFrame([("only line",)], "value string"), "seg_load_test")
+    stored = [r.content for r in spark.table("seg_load_test").collect()]
+    assert sorted(stored) == sorted(r.line for r in spark.read.parquet(f"{tiny}/segmented_lines.parquet").collect())
+    files.load_overwrite(spark.createDataFrame([("only line", ["only", "line"], None)],
+                                               "content string, words array<string>, category string"), "seg_load_test")
     assert [r.content for r in spark.table("seg_load_test").collect()] == ["only line"]
 
 
@@ -315,3 +318,31 @@ def test_running_counts_with_rocksdb_state(spark, tiny, scratch):
     got = read_latest_snapshot(spark, f"{scratch}/out", counts.schema)
     want = logs.stream_running_term_counts(spark, tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_only_whole_json_objects_are_valid(spark):
+    from granary.operators.logs import classify
+    # Made-up messages, most of them broken on purpose.
+    good = ['{"word":"a_1"}', '{"word":"a_1"}\n', '\t{"word":"a_1"} ', '{}', '{"label":"x","n":[1,{"m":2}]}']
+    bad = ['{"word":"a_1"} junk }', '{"word":"a"}{"word":"b"}', '{"word":"a"}}', "{'word':'a_1'}", '{"word":"a","n":NaN}',
+           '{"word":"a"},"end":1}', '{"word":"a"', 'null', '[1]', '5', 'text', '"{}"', '{"word":"a"},"x":{"y":1}']
+    rows = [("t", 0, i, v, None) for i, v in enumerate(good + bad + ["", " \n", None])]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string, kafka_ts timestamp")
+    got = {r.kafka_offset: r.status for r in classify(df).collect()}
+    assert [got[i] for i in range(len(rows))] == ([None] * len(good) + ["MALFORMED_JSON"] * len(bad) + ["EMPTY_MESSAGE"] * 3)
+
+
+def test_written_values_keep_nulls_and_spaces(spark, scratch):
+    df = spark.createDataFrame([(1, None, " z ")], "id int, a string, b string")
+    files.write_lines(df, f"{scratch}/lines")
+    assert files.read_lines(spark, f"{scratch}/lines").first()[0] == "1\t\t z "
+    files.write_csv(df.select("id", "b"), f"{scratch}/csv")
+    assert files.read_lines(spark, f"{scratch}/csv").first()[0] == "1, z "
+
+
+def test_streams_read_tables_of_many_files(spark, tiny, scratch):
+    from granary.plans import logs
+    spark.read.parquet(f"{tiny}/log_messages.parquet").repartition(4).write.parquet(f"{scratch}/log_messages.parquet")
+    for query in (logs.keyword_log_ingest, logs.stream_running_term_counts, logs.stream_producer_hourly_counts):
+        one, many = (sorted(map(str, query(spark, d).collect())) for d in (tiny, scratch))
+        assert one and one == many
