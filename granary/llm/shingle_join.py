@@ -28,6 +28,8 @@ SAMPLED = 4
 COMMON = 4
 MAX_COMMON = 500_000
 BROADCAST_ROWS = 1_000_000
+# Sets in groups larger than this are read before the first round, to bound what they can share.
+LARGE_GROUP = 64
 
 
 def _rows(batches: Iterator[pa.RecordBatch]):
@@ -134,8 +136,8 @@ def _meeting(pairs: DataFrame, members: DataFrame) -> DataFrame:
                  .select("a", "b"))
 
 
-def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray) -> DataFrame:
-    """The pairs (a, b) of sets that are similar; the sets are read again from one text each."""
+def _whole_sets(texts: DataFrame, classes: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
+    """(set, hashes in the global order) of the named sets, each read again from one text."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes in shingle_sets(_rows(batches)):
@@ -143,12 +145,31 @@ def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.nd
                 [pa.array([set_id(hashes)], pa.int64()), pa.array([in_global_order(hashes, common)], pa.list_(pa.int64()))],
                 ["set", "hashes"])
 
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("set").join(classes, "set").select("row.*").checkpoint()
+    wanted = sets.distinct().join(classes, "set").select("row.*").checkpoint()
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     same = texts["text_hash"].eqNullSafe(wanted["text_hash"]) & texts["key"].eqNullSafe(wanted["key"])
-    hashes = (texts.join(wanted, same, "left_semi").select("text_hash", "text")
-                   .mapInArrow(whole, "set long, hashes array<long>").dropDuplicates(["set"]))
+    return (texts.join(wanted, same, "left_semi").select("text_hash", "text")
+                 .mapInArrow(whole, "set long, hashes array<long>").dropDuplicates(["set"]))
+
+
+def _with_bounds(texts: DataFrame, classes: DataFrame, members: DataFrame, common: np.ndarray) -> DataFrame:
+    """``members`` with ``most``, the most shingles that a set can share with another of its group.
+
+    In a large group these are the shingles that any other set of a large group has too. So a copy with
+    many changes of its own is not compared with all the others.
+    """
+    large = members.where(F.col("_n") > LARGE_GROUP).select("set")
+    shared = (_whole_sets(texts, classes, large, common).select("set", F.explode("hashes").alias("h"))
+              .withColumn("_sets", F.count(F.lit(1)).over(Window.partitionBy("h"))).where("_sets > 1")
+              .groupBy("set").agg(F.count(F.lit(1)).alias("_most")))
+    return members.join(shared, "set", "left").withColumn(
+        "most", F.when(F.col("_n") > LARGE_GROUP, F.coalesce("_most", F.lit(0))).otherwise(F.col("n"))).drop("_most", "_n")
+
+
+def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray) -> DataFrame:
+    """The pairs (a, b) of sets that are similar."""
+    hashes = _whole_sets(texts, classes, pairs.select("a").union(pairs.select("b")).toDF("set"), common)
     return (pairs.join(hashes.toDF("b", "of_b"), "b").join(hashes.toDF("a", "of_a"), "a")
                  .select("a", "b", "of_a", "of_b").sortWithinPartitions("a", "of_b").mapInArrow(_similar, "a long, b long"))
 
@@ -180,8 +201,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
                      .withColumn("_met", F.sum(F.col("_n") * F.col("shingles")).over(Window.partitionBy("set"))))
     # The set that meets the most others leads its groups: of near copies, what they were copied from.
     (members.withColumn("place", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("_met"), "set")))
-            .select("g", "set", "n", "shingles", "place").write.parquet(f"{path}/members"))
-    members = spark.read.parquet(f"{path}/members")
+            .select("g", "set", "n", "shingles", "place", "_n").write.parquet(f"{path}/members"))
+    _with_bounds(texts, classes, spark.read.parquet(f"{path}/members"), common).write.parquet(f"{path}/bounded")
+    members = spark.read.parquet(f"{path}/bounded")
 
     # Each round compares the next few members of every group with all later ones that no link joins
     # to them yet. Groups of near copies are joined by their first member and need no further pairs.
@@ -189,14 +211,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
     while True:
         now = members.withColumn("part", F.col("set")) if part_of is None else (
             members.join(part_of, members["set"] == part_of["node"], "left")
-                   .select("g", "set", "n", "place", F.coalesce("component", "set").alias("part")))
+                   .select("g", "set", "n", "most", "place", F.coalesce("component", "set").alias("part")))
         if links is not None and now.where(F.col("place") >= at).groupBy("g").agg(
                 F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").isEmpty():
             break
         first, later = now.where((F.col("place") >= at) & (F.col("place") < until)).alias("p"), now.alias("q")
         pairs = (first.join(later, "g").where(
             "p.place < q.place AND p.part != q.part AND "
-            f"100 * least(p.n, q.n) >= {PERCENT} * greatest(p.n, q.n)")
+            f"{100 + PERCENT} * least(p.most, q.most) >= {PERCENT} * (p.n + q.n)")
             .selectExpr("p.set AS a", "q.set AS b", "p.n AS n_a", "q.n AS n_b").distinct())
         _meeting(pairs, members).write.parquet(f"{path}/pairs-{at}")
         found = _links(texts, classes, spark.read.parquet(f"{path}/pairs-{at}"), common).checkpoint()
