@@ -174,6 +174,16 @@ def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.nd
                  .select("a", "b", "of_a", "of_b").sortWithinPartitions("a", "of_b").mapInArrow(_similar, "a long, b long"))
 
 
+def _compared(texts: DataFrame, classes: DataFrame, members: DataFrame, first: str, common: np.ndarray, path: str) -> DataFrame:
+    """The links (a, b) between members of one group but of different parts, ``first`` choosing a."""
+    pairs = (members.alias("p").where(first).join(members.alias("q"), "g").where(
+        "p.place < q.place AND p.part != q.part AND "
+        f"{100 + PERCENT} * least(p.most, q.most) >= {PERCENT} * (p.n + q.n)")
+        .selectExpr("p.set AS a", "q.set AS b", "p.n AS n_a", "q.n AS n_b").distinct())
+    _meeting(pairs, members).write.parquet(path)
+    return _links(texts, classes, members.sparkSession.read.parquet(path), common).checkpoint()
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) for each document.
 
@@ -205,26 +215,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
     _with_bounds(texts, classes, spark.read.parquet(f"{path}/members"), common).write.parquet(f"{path}/bounded")
     members = spark.read.parquet(f"{path}/bounded")
 
-    # Each round compares the next few members of every group with all later ones that no link joins
-    # to them yet. Groups of near copies are joined by their first member and need no further pairs.
-    at, until, part_of, links = 1, 2, None, None
-    while True:
-        now = members.withColumn("part", F.col("set")) if part_of is None else (
-            members.join(part_of, members["set"] == part_of["node"], "left")
-                   .select("g", "set", "n", "most", "place", F.coalesce("component", "set").alias("part")))
-        if links is not None and now.where(F.col("place") >= at).groupBy("g").agg(
-                F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").isEmpty():
-            break
-        first, later = now.where((F.col("place") >= at) & (F.col("place") < until)).alias("p"), now.alias("q")
-        pairs = (first.join(later, "g").where(
-            "p.place < q.place AND p.part != q.part AND "
-            f"{100 + PERCENT} * least(p.most, q.most) >= {PERCENT} * (p.n + q.n)")
-            .selectExpr("p.set AS a", "q.set AS b", "p.n AS n_a", "q.n AS n_b").distinct())
-        _meeting(pairs, members).write.parquet(f"{path}/pairs-{at}")
-        found = _links(texts, classes, spark.read.parquet(f"{path}/pairs-{at}"), common).checkpoint()
-        links = found if links is None else links.union(found)
-        part_of = connected_components(links)
-        at, until = until, until * 16
+    # Every set is compared with the first of its groups, which joins most copies. Then all pairs
+    # follow that no link has joined yet.
+    links = _compared(texts, classes, members.withColumn("part", F.col("set")), "p.place = 1", common, f"{path}/pairs-1")
+    part_of = connected_components(links)
+    rest = members.join(part_of, members["set"] == part_of["node"], "left").withColumn("part", F.coalesce("component", "set"))
+    more = _compared(texts, classes, rest, "p.place > 1", common, f"{path}/pairs-2")
+    part_of = connected_components(links.union(more))
 
     linked = part_of.toDF("set", "component").join(classes, "set")
     roots = linked.groupBy("component").agg(F.min("first_key").alias("root"))
