@@ -54,8 +54,8 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
 
     sample = texts.where(F.pmod("text_hash", F.lit(SAMPLED)) == 0).select("text_hash", "text")
     found = (sample.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= COMMON).orderBy(F.desc("n"), "h").limit(MAX_COMMON).toPandas())
-    return np.sort(found["h"].to_numpy(np.int64))
+                   .where(F.col("n") >= COMMON).orderBy(F.desc("n"), "h").limit(MAX_COMMON).select("h").toArrow())
+    return np.sort(found["h"].to_numpy())
 
 
 def in_global_order(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
