@@ -28,7 +28,7 @@ SAMPLED = 4
 COMMON = 4
 MAX_COMMON = 500_000
 BROADCAST_ROWS = 1_000_000
-# Sets in groups larger than this are read before the first round, to bound what they can share.
+# In groups larger than this, sets are paired by what sets them apart from the first of the group.
 LARGE_GROUP = 64
 
 
@@ -153,18 +153,34 @@ def _whole_sets(texts: DataFrame, classes: DataFrame, sets: DataFrame, common: n
                  .mapInArrow(whole, "set long, hashes array<long>").dropDuplicates(["set"]))
 
 
-def _with_bounds(texts: DataFrame, classes: DataFrame, members: DataFrame, common: np.ndarray) -> DataFrame:
-    """``members`` with ``most``, the most shingles that a set can share with another of its group.
+def _apart(texts: DataFrame, classes: DataFrame, members: DataFrame, common: np.ndarray) -> DataFrame:
+    """The pairs (a, b) of large groups that no link has joined yet and that may still be similar.
 
-    In a large group these are the shingles that any other set of a large group has too. So a copy with
-    many changes of its own is not compared with all the others.
+    One of the two is not similar to the first set of the group. What they share beyond that set must
+    then make up for it, so they meet by the shingles that it lacks. Copies of one text with many
+    changes of their own have none in common and are never paired.
     """
-    large = members.where(F.col("_n") > LARGE_GROUP).select("set")
-    shared = (_whole_sets(texts, classes, large, common).select("set", F.explode("hashes").alias("h"))
-              .withColumn("_sets", F.count(F.lit(1)).over(Window.partitionBy("h"))).where("_sets > 1")
-              .groupBy("set").agg(F.count(F.lit(1)).alias("_most")))
-    return members.join(shared, "set", "left").withColumn(
-        "most", F.when(F.col("_n") > LARGE_GROUP, F.coalesce("_most", F.lit(0))).otherwise(F.col("n"))).drop("_most", "_n")
+    first = members.where("place = 1").select("g", F.col("set").alias("lead"), F.col("part").alias("lead_part"))
+    inside = (members.join(first, "g").where("set != lead").groupBy("lead", "set")
+                     .agg(F.first("n").alias("n"), F.first("part").alias("part"), F.first(F.expr("part != lead_part")).alias("away")))
+    inside = inside.join(inside.where("away").select("lead").distinct(), "lead", "left_semi").checkpoint()
+    hashes = _whole_sets(texts, classes, inside.select("set").union(inside.select("lead")), common)
+    changed = (inside.join(hashes, "set").join(hashes.toDF("lead", "of_lead"), "lead")
+                     .select("lead", "set", "n", "part", "away", F.array_except("hashes", "of_lead").alias("own"))
+                     .withColumn("kept", F.col("n") - F.size("own")).checkpoint())
+
+    def paired(rows: DataFrame, *on: str) -> DataFrame:
+        return (rows.where("away").select(*on, *[F.col(c).alias(f"{c}_a") for c in ("set", "n", "part", "kept")])
+                    .join(rows.select(*on, "away", *[F.col(c).alias(f"{c}_b") for c in ("set", "n", "part", "kept")]), [*on])
+                    .where("part_a != part_b AND (set_a < set_b OR NOT away)"))
+
+    needed = f"{PERCENT} * (n_a + n_b) <= {100 + PERCENT} * "
+    by_lead = paired(changed, "lead").where(needed + "least(kept_a, kept_b)")
+    by_own = (paired(changed.withColumn("h", F.explode("own")), "lead", "h")
+              .groupBy("lead", "set_a", "set_b", "n_a", "n_b", "kept_a", "kept_b").agg(F.count(F.lit(1)).alias("met"))
+              .where(needed + "(least(kept_a, kept_b) + met)"))
+    ends = ["set_a", "set_b", "n_a", "n_b"]
+    return by_lead.select(*ends).union(by_own.select(*ends)).distinct().toDF("a", "b", "n_a", "n_b")
 
 
 def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -174,13 +190,16 @@ def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, common: np.nd
                  .select("a", "b", "of_a", "of_b").sortWithinPartitions("a", "of_b").mapInArrow(_similar, "a long, b long"))
 
 
-def _compared(texts: DataFrame, classes: DataFrame, members: DataFrame, first: str, common: np.ndarray, path: str) -> DataFrame:
-    """The links (a, b) between members of one group but of different parts, ``first`` choosing a."""
-    pairs = (members.alias("p").where(first).join(members.alias("q"), "g").where(
-        "p.place < q.place AND p.part != q.part AND "
-        f"{100 + PERCENT} * least(p.most, q.most) >= {PERCENT} * (p.n + q.n)")
+def _together(members: DataFrame, first: str) -> DataFrame:
+    """The pairs (a, b) between members of one group but of different parts, ``first`` choosing a."""
+    return (members.alias("p").where(first).join(members.alias("q"), "g").where(
+        f"p.place < q.place AND p.part != q.part AND 100 * least(p.n, q.n) >= {PERCENT} * greatest(p.n, q.n)")
         .selectExpr("p.set AS a", "q.set AS b", "p.n AS n_a", "q.n AS n_b").distinct())
-    _meeting(pairs, members).write.parquet(path)
+
+
+def _compared(texts: DataFrame, classes: DataFrame, members: DataFrame, pairs: DataFrame, common: np.ndarray, path: str) -> DataFrame:
+    """The links among ``pairs``."""
+    _meeting(pairs.checkpoint(), members).write.parquet(path)
     return _links(texts, classes, members.sparkSession.read.parquet(path), common).checkpoint()
 
 
@@ -212,16 +231,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
     # The set that meets the most others leads its groups: of near copies, what they were copied from.
     (members.withColumn("place", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("_met"), "set")))
             .select("g", "set", "n", "shingles", "place", "_n").write.parquet(f"{path}/members"))
-    _with_bounds(texts, classes, spark.read.parquet(f"{path}/members"), common).write.parquet(f"{path}/bounded")
-    members = spark.read.parquet(f"{path}/bounded")
+    members = spark.read.parquet(f"{path}/members")
 
-    # Every set is compared with the first of its groups, which joins most copies. Then all pairs
-    # follow that no link has joined yet.
-    links = _compared(texts, classes, members.withColumn("part", F.col("set")), "p.place = 1", common, f"{path}/pairs-1")
+    # Every set is compared with the first of its groups, which joins most copies. Then the pairs
+    # follow that no link has joined yet: all of them in small groups, those that can be similar in large ones.
+    pairs = _together(members.withColumn("part", F.col("set")), "p.place = 1")
+    links = _compared(texts, classes, members, pairs, common, f"{path}/pairs-1")
     part_of = connected_components(links)
     rest = members.join(part_of, members["set"] == part_of["node"], "left").withColumn("part", F.coalesce("component", "set"))
-    more = _compared(texts, classes, rest, "p.place > 1", common, f"{path}/pairs-2")
-    part_of = connected_components(links.union(more))
+    pairs = _together(rest.where(F.col("_n") <= LARGE_GROUP), "p.place > 1").union(
+        _apart(texts, classes, rest.where(F.col("_n") > LARGE_GROUP), common))
+    part_of = connected_components(links.union(_compared(texts, classes, members, pairs, common, f"{path}/pairs-2")))
 
     linked = part_of.toDF("set", "component").join(classes, "set")
     roots = linked.groupBy("component").agg(F.min("first_key").alias("root"))
