@@ -9,7 +9,7 @@ keys it has), empty or blank (dead letter ``EMPTY_MESSAGE``) or anything else
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.keys import utc_day_key
@@ -28,6 +28,34 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(IDENTITY)
 
 
+def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Messages at or after the ``next_offset`` of their topic and partition; all where none is stored."""
+    stored = positions.groupBy("topic", "kafka_partition").agg(F.max("next_offset").alias("next_offset"))
+    return (messages.join(stored, ["topic", "kafka_partition"], "left")
+                    .where(F.col("next_offset").isNull() | (F.col("kafka_offset") >= F.col("next_offset")))
+                    .select(*messages.columns))
+
+
+def lost_offsets(messages: DataFrame, positions: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Unbroken runs of offsets without a message, from each stored position to the last message.
+
+    Offsets are compared within blocks, and blocks by their first offset, so that one busy bus
+    partition is spread over many tasks.
+    """
+    part = ["topic", "kafka_partition"]
+    before = positions.select(*part, (F.col("next_offset") - 1).alias("kafka_offset"))
+    offsets = (unread_messages(messages, positions).select(*IDENTITY).union(before).distinct()
+               .withColumn("_block", F.floor(F.col("kafka_offset") / block)))
+    blocks = (offsets.groupBy(*part, "_block").agg(F.min("kafka_offset").alias("_first"))
+              .select(*part, "_block", F.lead("_first").over(Window.partitionBy(*part).orderBy("_block")).alias("_later")))
+    within = Window.partitionBy(*part, "_block").orderBy("kafka_offset")
+    following = F.coalesce(F.col("_next"), F.col("_later"))
+    return (offsets.withColumn("_next", F.lead("kafka_offset").over(within)).join(blocks, [*part, "_block"])
+                   .where(following > F.col("kafka_offset") + 1)
+                   .select(*part, (F.col("kafka_offset") + 1).alias("first_offset"), (following - 1).alias("last_offset"),
+                           (following - F.col("kafka_offset") - 1).alias("lost")))
+
+
 # The fields read from a message, plus the parser's record of unparsable input.
 MESSAGE_SCHEMA = "value struct<word: string, label: string>, end long, _corrupt_record string"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",

@@ -60,6 +60,10 @@ SELECT * FROM cells WHERE contains(value, '花园路')"""
 CONTACT_CELLS_PREFIX_VALUE_SQL = "WITH " + _CELLS + """
 SELECT * FROM cells WHERE starts_with(qualifier, 'geo') AND value = ''"""
 
+CONTACT_GEOHASH_PREFIX_CELLS_SQL = "WITH " + _CELLS + """
+SELECT * FROM cells WHERE family = 'gps' AND row_key IN (
+  SELECT row_key FROM cells WHERE family = 'gps' AND qualifier = 'geohash' AND starts_with(value, 'wx'))"""
+
 CONTACT_NUMERIC_PHONES_SQL = """
 SELECT * FROM contacts WHERE regexp_full_match(phone, '[0-9]+')"""
 
@@ -144,6 +148,13 @@ def contact_cells_value_match(spark: SparkSession, base_dir: str, op: str = DEFA
     return C.scan_value(_cells(spark, base_dir), op, operand)
 
 
+def contact_geohash_prefix_cells(spark: SparkSession, base_dir: str, prefix: str = "wx") -> DataFrame:
+    """The location cells of every contact whose current geohash starts with ``prefix``."""
+    located = C.scan_columns(_cells(spark, base_dir), [("gps", "gps"), ("gps", "geohash")])
+    there = located.where((F.col("qualifier") == "geohash") & F.col("value").startswith(prefix))
+    return located.join(there.select("row_key"), "row_key", "left_semi")
+
+
 def contact_cells_prefix_value(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX_VALUE[0],
                                value: str = DEFAULT_PREFIX_VALUE[1]) -> DataFrame:
     """Cells whose qualifier starts with ``prefix`` and whose value is ``value``."""

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from granary.operators.logs import (DEAD_COLUMNS, LOG_COLUMNS, classify, dead_letters,
-                                    distinct_messages, message_terms, term_weights, valid_logs)
+from granary.operators.logs import (DEAD_COLUMNS, IDENTITY, LOG_COLUMNS, classify, dead_letters,
+                                    distinct_messages, lost_offsets, message_terms, term_weights,
+                                    unread_messages, valid_logs)
 from granary.session import scratch_path
 from granary.sources.tables import Tables
 from granary.streaming import jobs
-from granary.streaming.sinks import read_latest_snapshot
+from granary.streaming.sinks import read_if_exists, read_latest_snapshot
 
 # --- SQL statements of the same results -------------------------------------
 
@@ -98,6 +99,18 @@ SELECT dt, status AS exceptiontype, count(*) AS messages,
        count(*) / (SELECT count(*) FROM c c2 WHERE c2.dt = c.dt) AS share_of_day
 FROM c WHERE status IS NOT NULL GROUP BY dt, status"""
 
+BUS_TOPICS = ("keyword-log", "keyword-log-v2")
+
+BUS_LOSS_REPORT_SQL = """
+WITH o AS (
+  SELECT topic, kafka_partition, kafka_offset FROM bus_records LEFT JOIN bus_positions USING (topic, kafka_partition)
+  WHERE next_offset IS NULL OR kafka_offset >= next_offset
+  UNION SELECT topic, kafka_partition, next_offset - 1 FROM bus_positions),
+n AS (SELECT *, lead(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS following FROM o)
+SELECT topic, kafka_partition, kafka_offset + 1 AS first_offset, following - 1 AS last_offset,
+       following - kafka_offset - 1 AS lost
+FROM n WHERE following > kafka_offset + 1"""
+
 # The statement each micro-batch runs, over its terms registered as ``terms``.
 BATCH_WORD_COUNT_SQL = "SELECT term AS word, count(*) AS count FROM terms GROUP BY term"
 
@@ -135,6 +148,32 @@ def keyword_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(log_path).select(*LOG_COLUMNS)
 
 
+def bus_log_ingest(spark: SparkSession, base_dir: str, topics=BUS_TOPICS) -> DataFrame:
+    """Every record of ``topics`` since the consumer's stored positions, as the ingest job routed it.
+
+    Status is VALID for rows of the log table, else the code of the dead letter.
+    """
+    tables = Tables(spark, base_dir)
+    records = jobs.table_stream(spark, base_dir, "bus_records", tables.bus_records.schema)
+    unread = unread_messages(records.where(F.col("topic").isin(*topics)), tables.bus_positions)
+    root = scratch_path(spark, "bus-log-ingest")
+    jobs.ingest_logs(unread, f"{root}/logs", f"{root}/dead_letters", f"{root}/checkpoint").awaitTermination()
+    routed = classify(tables.bus_records)
+    logs = read_if_exists(spark, f"{root}/logs", valid_logs(routed).schema)
+    dead = read_if_exists(spark, f"{root}/dead_letters", dead_letters(routed).schema)
+    if logs is None or dead is None:  # the stream had no records
+        return routed.select(*IDENTITY, "status", "word", "label", "dt").limit(0)
+    nothing = F.lit(None).cast("string")
+    return logs.select(*IDENTITY, F.lit("VALID").alias("status"), "word", "label", "dt").union(
+        dead.select(*IDENTITY, "exceptiontype", nothing, nothing, "dt"))
+
+
+def bus_loss_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of bus offsets that expired or went missing before the consumer read them."""
+    tables = Tables(spark, base_dir)
+    return lost_offsets(tables.bus_records, tables.bus_positions)
+
+
 def keyword_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusable keyword messages with their error code and day."""
     return dead_letters(_batch_classified(spark, base_dir)).select(*DEAD_COLUMNS)
