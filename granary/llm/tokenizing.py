@@ -126,9 +126,12 @@ class WordEncoder:
         ids, lengths = self._gather(slots)
         until = np.cumsum(lengths)
         if len(self.slots) > MAX_WORDS or self.used > MAX_IDS:  # full: the first words met stay
-            for unit in [*self.slots][known:] if known else []:
-                del self.slots[unit]
-            self.used = used
+            if known:
+                for unit in [*self.slots][known:]:
+                    del self.slots[unit]
+                self.used = used
+            else:  # one group alone is too much
+                self._clear()
         text_ends = until[np.asarray(ends, np.int64) - 1] if texts else np.zeros(0, np.int64)
         return ids, np.diff(text_ends, prepend=0)
 
