@@ -5,26 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What may stand between two digits of a phone number.
+_SPACE = r"[   ]"
+_GAP = rf"(?:{_SPACE}?[(/‐-―-]{_SPACE}?|\){_SPACE}?[./-]?|{_SPACE}|[.])?"
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Numbers with a leading zero that are dates, decimals or parts of a number in groups of three are no phone numbers.
+_NO_PHONE = (r"(?<![\p{L}\p{N}_])(?<!\d[.,/:-])(?!\d\d[./ -]\d\d[./ -]\d{4}(?!\d))"
+             rf"(?:(?<!\d{_SPACE})|(?!\d{{3}}(?:{_SPACE}\d{{3}})+(?!{_SPACE}?\d)))")
+_MAIL = r"\p{L}\p{M}\p{N}_"
+_TITLES = (r"(?:(?:Mrs?|Ms|Miss|Mx|Drs?|Dra|Prof|Sra?|Srta|Mme|Mlle)\.?|M\.|Herrn?|Frau|Fräulein|Doktor|Professor(?:in)?|Doctora?|"
+           r"Monsieur|Madame|Mademoiselle|Docteur|Professeure?|Señor(?:a|ita)?|Don|Doña|Profesora?|Господин|Госпожа)[  ]")
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
+_PERSON = (rf"(?<!\p{{L}})(?:{_TITLES})+(?:\p{{Lu}}\. ?){{0,2}}{_NAME}"
+           rf"(?:(?: (?:von|van|der|den|de|del|la|du|di|da|zu|y))*(?:[ -]|(?: \p{{Lu}}\.)+ ){_NAME}){{0,3}}")
+
 # Kind: what to detect, and how to split it into a head to keep, a body to replace and a tail to keep.
-# Heads keep what says the type: a form of address (and so the gender), a country, an issuer.
+# Heads keep what says the type: a country, an issuer. No surrogate reads as one of an earlier kind.
 KINDS: dict[str, tuple[str, str]] = {
-    "email": (r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}", r"^()(.*)(\.\p{L}+)$"),
+    "email": (rf"(?<![{_MAIL}.+-])[{_MAIL}.+-]+@[{_MAIL}-]+(?:\.[{_MAIL}-]+)*\.\p{{L}}{{2,}}", r"^()(.*)(\.\p{L}+)$"),
     "secret": (r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[^\s\"']{6,}",
                r"^(.*?[:=]\s*[\"']?)([^\s\"']+)()$"),
     "access_key": (r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])", r"^(....)(.*)()$"),
-    "phone": (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)", r"^(\+\d{1,3}(?=[ .(-]))(.*)()$"),
-    "local_phone": (r"(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)", r"^()(.*)()$"),
     "ip": (r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)", r"^()(.*)()$"),
     "social_security": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", r"^()(.*)()$"),
+    "phone": (rf"(?<![\p{{L}}\p{{N}}])\+(?:1(?:{_GAP}\d){{10}}|\(?\d(?:{_GAP}\d){{6,14}})(?!\d)", rf"^(\+{_COUNTRY}?)(.*)()$"),
+    "trunk_phone": (rf"{_NO_PHONE}0\)?\d(?:{_GAP}\d){{6,14}}(?!\d)", r"^(0)(.*)()$"),
+    "local_phone": (r"(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)", r"^(\(?\d)(.*)()$"),
     "card": (r"(?<![\d.])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\d)", r"^(\d)(.*)()$"),
     "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])", r"^(..)(.*)()$"),
-    "person": (r"(?<!\p{L})(?:Mr\.|Mrs\.|Ms\.|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)"
-               r" \p{Lu}\p{Ll}{2,}(?:[ -]\p{Lu}\p{Ll}{2,})?", r"^(\S+ )(.*)(.)$"),
+    "person": (_PERSON, rf"^((?:{_TITLES})+)(.*)(.)$"),
 }
 ANY = "|".join(pattern for pattern, _ in KINDS.values())
 
 # A character only changes within its class, so case, script and the sound of a name stay.
-SPOKEN = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöü", "éèêàâîôû", "áíóú",
+SPOKEN = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöü", "éèêàâîôûëï", "áíóú",
+          "ñçßłśšžźżćčńřğşý", "ÄÖÜ", "ÉÈÊÀÂÎÔÛ", "ÁÍÓÚ", "ÑÇŁŚŠŽŻĆČŘŞ", "åæøœãõąęěů", "ÅÆØŒ",
           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
 CODED = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
 ROUNDS = 6
