@@ -33,9 +33,8 @@ KINDS: dict[str, tuple[str, str]] = {
     "local_phone": (r"(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)", r"^(\(?\d)(.*)()$"),
     "card": (r"(?<![\d.])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\d)", r"^(\d)(.*)()$"),
     "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])", r"^(..)(.*)()$"),
-    "person": (_PERSON, rf"^((?:{_TITLES})+)(.*)(.)$"),
 }
-ANY = "|".join(pattern for pattern, _ in KINDS.values())
+ANY = "|".join([*(pattern for pattern, _ in KINDS.values()), _PERSON])
 
 # A character only changes within its class, so case, script and the sound of a name stay.
 SPOKEN = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöü", "éèêàâîôûëï", "áíóú",
@@ -45,28 +44,31 @@ CODED = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQR
 ROUNDS = 6
 
 
-def _moved(part: str, digest: str, classes: tuple[str, ...]) -> str:
-    """SQL: each character of ``part`` moved on within its class by a number from ``digest``."""
-    by = f"int(conv(substring({digest}, i * 3 % 62 + 1, 3), 16, 10))"
+def _moved(part: str, by: str, classes: tuple[str, ...]) -> str:
+    """SQL: the i-th character of ``part`` moved on within its class by the number ``by``."""
     cases = " ".join(f"WHEN locate(c, '{chars}') > 0 THEN "
-                     f"substring('{chars}', (locate(c, '{chars}') - 1 + {by}) % {len(chars)} + 1, 1)" for chars in classes)
+                     f"substring('{chars}', pmod(locate(c, '{chars}') - 1 + {by}, {len(chars)}) + 1, 1)" for chars in classes)
     return f"array_join(transform(regexp_extract_all({part}, '(?s).', 0), (c, i) -> CASE {cases} ELSE c END), '')"
 
 
 def _permuted(body: str, key: str, classes: tuple[str, ...]) -> str:
-    """SQL: a keyed permutation of all strings of the same format.
+    """SQL: a keyed permutation of all strings of the same format that leaves none in its place.
 
-    The halves of the text move each other in turn, each by a digest of the other half. Every step can
-    be undone, so different texts of one format never get the same surrogate.
+    The halves of the text move each other in turn, each by a digest of the other half. Then every
+    character moves on by one, and the turns are undone. Every step can be undone, so different texts of
+    one format never get the same surrogate; and as the middle step changes every text, so does the whole.
     """
     left, right = "substring(b, 1, length(b) div 2)", "substring(b, length(b) div 2 + 1)"
 
-    def digest(half: str) -> str:
-        return f"sha2(concat('{key}|', r, '|', {half}), 256)"
+    def turns(text: str, order: str, sign: str) -> str:
+        def by(half: str) -> str:
+            return f"{sign} int(conv(substring(sha2(concat('{key}|', r, '|', {half}), 256), i * 3 % 62 + 1, 3), 16, 10))"
 
-    return (f"aggregate(sequence(1, {ROUNDS}), {body}, (b, r) -> CASE WHEN r % 2 = 1 "
-            f"THEN concat({left}, {_moved(right, digest(left), classes)}) "
-            f"ELSE concat({_moved(left, digest(right), classes)}, {right}) END)")
+        return (f"aggregate(sequence({order}), {text}, (b, r) -> CASE WHEN r % 2 = 1 "
+                f"THEN concat({left}, {_moved(right, by(left), classes)}) "
+                f"ELSE concat({_moved(left, by(right), classes)}, {right}) END)")
+
+    return turns(_moved(turns(body, f"1, {ROUNDS}", ""), "1", classes), f"{ROUNDS}, 1", "-")
 
 
 def _permuted_ip(body: str, key: str) -> str:
@@ -84,17 +86,26 @@ def _quoted(pattern: str) -> str:
     return "r'" + pattern.replace("'", r"\x27") + "'"
 
 
+def _renamed(entity: str, key: str) -> str:
+    """SQL: each name in ``entity`` replaced by itself, so a surname reads the same with and without a first name.
+    Forms of address, particles and the last letters stay, and with them the gender."""
+    title = f"regexp_extract({entity}, {_quoted(f'^(?:{_TITLES})*')}, 0)"
+    parts = f"regexp_extract_all(substring({entity}, length({title}) + 1), {_quoted(_NAME + '|(?s).')}, 0)"
+    new = _permuted("substring(p, 1, greatest(length(p) - 1, 1))", f"{key}|person", SPOKEN)
+    return (f"concat({title}, array_join(transform({parts}, p -> CASE WHEN p rlike {_quoted('^' + chr(92) + 'p{Lu}')} "
+            f"THEN concat({new}, substring(p, greatest(length(p), 2))) ELSE p END), ''))")
+
+
 def surrogate_sql(entity: str, key: str) -> str:
-    """SQL for the surrogate of a detected entity; equal entities get equal surrogates."""
+    """SQL for the surrogate of a detected entity or name; equal entities get equal surrogates."""
     cases = []
     for kind, (pattern, parts) in KINDS.items():
         head, body, tail = (f"regexp_extract({entity}, {_quoted('(?s)' + parts)}, {n})" for n in (1, 2, 3))
         seed = f"{key}|{kind}"
         new = (_permuted_ip(entity, seed) if kind == "ip"
-               else _permuted(body, seed, SPOKEN if kind in ("email", "person") else CODED))
-        cases.append(f"WHEN {entity} rlike {_quoted('^(?:' + pattern + ')$')} THEN concat({head}, {new}, {tail})"
-                     if kind != "ip" else f"WHEN {entity} rlike {_quoted('^(?:' + pattern + ')$')} THEN {new}")
-    return f"CASE {' '.join(cases)} ELSE {entity} END"
+               else f"concat({head}, {_permuted(body, seed, SPOKEN if kind == 'email' else CODED)}, {tail})")
+        cases.append(f"WHEN {entity} rlike {_quoted('^(?:' + pattern + ')$')} THEN {new}")
+    return f"CASE {' '.join(cases)} ELSE {_renamed(entity, key)} END"
 
 
 def find_entities(text: Column) -> Column:
@@ -106,20 +117,27 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", count: str |
     """``docs`` with each entity in ``text`` replaced by its surrogate; ``count`` may name a column for how many.
 
     The secret ``key`` fixes all surrogates: one entity reads the same in every document, two
-    entities never merge, and without the key nothing leads back. Texts without entities, and null
+    entities never merge, and without the key nothing leads back. Where a text names a person with a form of
+    address, it also loses that person's names where they stand alone. Texts without entities, and null
     texts, stay as they are. ``key`` may hold letters, digits, ``-`` and ``_``.
     """
     if not key.replace("-", "").replace("_", "").isalnum():
         raise ValueError("the key may hold letters, digits, - and _ only")
-    rest = (f"array_join(transform(split(_text, {_quoted(ANY)}, -1), (gap, n) -> "
-            f"concat(gap, coalesce(get(_new, n), ''))), '')")
+    names = (f"array_distinct(flatten(transform(filter(_found, e -> e rlike {_quoted('^(?:' + _PERSON + ')$')}), "
+             f"e -> regexp_extract_all(regexp_replace(e, {_quoted(f'^(?:{_TITLES})+')}, ''), {_quoted(_NAME)}, 0))))")
+    wide = (f"CASE WHEN size(_names) > 0 THEN concat({_quoted(ANY + '|(?<![' + _MAIL + '])(?:')}, array_join(_names, '|'), "
+            f"{_quoted(')(?=s?(?![' + _MAIL + ']))')}) ELSE {_quoted(ANY)} END")
+    rest = "array_join(transform(split(_text, _any, -1), (gap, n) -> concat(gap, coalesce(get(_new, n), ''))), '')"
     done = (docs.withColumn("_text", F.col(text))
                 .withColumn("_found", F.when(F.col(text).rlike(ANY), find_entities(F.col(text))))
+                .withColumn("_names", F.expr(names))
+                .withColumn("_any", F.expr(wide))
+                .withColumn("_found", F.expr("CASE WHEN size(_names) > 0 THEN regexp_extract_all(_text, _any, 0) ELSE _found END"))
                 .withColumn("_new", F.expr(f"transform(_found, e -> {surrogate_sql('e', key)})"))
                 .withColumn(text, F.expr(f"CASE WHEN _found IS NULL THEN _text ELSE {rest} END")))
     if count:
         done = done.withColumn(count, F.when(F.col("_found").isNull(), 0).otherwise(F.size("_found")).cast("long"))
-    return done.drop("_text", "_found", "_new")
+    return done.drop("_text", "_found", "_names", "_any", "_new")
 
 
 def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
