@@ -11,6 +11,7 @@ from granary.llm.embedding_links import embedding_links as link_embeddings
 from granary.llm.language_id import fit_languages, identify
 from granary.llm.mixing import plan_mix
 from granary.llm.packing import pack_documents
+from granary.llm.periodic_runs import periodic_runs
 from granary.llm.quality_model import GOOD, AdditiveModel, features_of, fit_quality, score_quality, training_rows
 from granary.llm.rule_ledger import BASE_POLICY, POLICIES, passes, write_ledger
 from granary.llm.sharding import assign_shards
@@ -120,3 +121,16 @@ def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and components of all embeddings, whatever their labels."""
     return link_embeddings(spark, read_table(spark, tables_dir, "embeddings"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each document, its number of periodic runs, the longest one and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # The longest run; of equals the first, and of those the one with the shorter period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return (found.withColumns({"top": longest, "lines": F.concat(F.array_join(lines, "\n"), F.when(F.size(lines) > 0, "\n").otherwise(""))})
+                 .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.start")).alias("start"),
+                         F.col("top.length"), (-F.col("top.period")).alias("period"),
+                         F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+                         F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
