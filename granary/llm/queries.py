@@ -20,6 +20,7 @@ from granary.llm.splits import is_held_out
 from granary.llm.surrogates import replace_entities
 from granary.llm.token_store import read_documents, write_tokens
 from granary.llm.tokenizing import tokenizer_text
+from granary.llm.word_model import score_texts
 from granary.session import scratch_path
 from granary.sources.tables import read_table
 
@@ -134,3 +135,10 @@ def run_digests(docs: DataFrame) -> DataFrame:
                          F.col("top.length"), (-F.col("top.period")).alias("period"),
                          F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
                          F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model finds every document, learned from six documents in seven."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = score_texts(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
