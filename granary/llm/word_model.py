@@ -72,7 +72,14 @@ class Vocabulary:
     """The unit of every word, and the counts of frequent ones."""
 
     def __init__(self, counts: DataFrame):
-        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+        # Levels of frequency are few, so the words to send are found without sorting all of them.
+        level, taken, least = F.floor(F.log2("n") * 64), 0, np.inf
+        for found in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+            taken += found["count"]
+            if taken > FREQUENT:
+                break
+            least = found.level
+        top = counts.where(level >= F.lit(float(least))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
         words, n = top["word"].to_pylist(), top["n"].to_numpy()
         self.total, self.size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
         own = words[:OWN_UNITS]
