@@ -18,6 +18,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder holding the input Parquet tables")
     run.add_argument("--out", required=True, help="folder for the job's output (must be new)")
     run.add_argument("--cores", type=int, default=8, help="local cores when no cluster master is set")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job, such as servers=host:9092")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, fn in sorted(JOBS.items()):
@@ -25,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = cluster_session(local_cores=args.cores)
     ensure_checkpoint_dir(spark, f"{args.out}/_checkpoints")
-    print(json.dumps(JOBS[args.job](spark, args.tables, args.out), default=str))
+    print(json.dumps(JOBS[args.job](spark, args.tables, args.out, **dict(s.split("=", 1) for s in args.set)), default=str))
 
 
 if __name__ == "__main__":

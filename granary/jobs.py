@@ -19,6 +19,7 @@ from granary.operators.metrics import regression_metrics
 from granary.plans import (baskets, factorization, heart, keyed, logs, names, recommend, shop, text,
                            text_models)
 from granary.sources import files
+from granary.streaming.received import lost_ranges, next_positions
 
 
 def _parquet(df: DataFrame, path: str) -> int:
@@ -154,6 +155,15 @@ def keyword_ingest(spark: SparkSession, base_dir: str, out: str) -> dict:
     return {"logs": spark.read.parquet(log_path).count(), "dead_letters": spark.read.parquet(dead_path).count()}
 
 
+def bus_ingest(spark: SparkSession, base_dir: str, out: str, servers: str | None = None,
+               topics: str = ",".join(logs.BUS_TOPICS)) -> dict:
+    """Stores the unread records of a message bus in ``out``; a rerun resumes, lost offsets are reported."""
+    store = logs.run_bus_ingest(spark, base_dir, out, topics.split(","), servers)
+    ranges = store.received()
+    return {"positions": {f"{r.topic}/{r.kafka_partition}": r.next_offset for r in next_positions(ranges).collect()},
+            "lost_offsets": lost_ranges(ranges).agg(F.coalesce(F.sum("lost"), F.lit(0))).first()[0]}
+
+
 def als_explicit(spark: SparkSession, base_dir: str, out: str) -> dict:
     """Explicit ALS: test RMSE, top 10 items per user and users per item, saved model."""
     fit = factorization.fit_explicit(spark, base_dir)
@@ -256,6 +266,7 @@ JOBS: dict[str, Callable[..., dict]] = {
     "search_export": search_export,
     "contacts_upsert": contacts_upsert,
     "keyword_ingest": keyword_ingest,
+    "bus_ingest": bus_ingest,
     "als_explicit": als_explicit,
     "als_implicit": als_implicit,
     "basket_rules": basket_rules,

@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 
 from granary.operators.logs import (DEAD_COLUMNS, IDENTITY, LOG_COLUMNS, classify, dead_letters,
                                     distinct_messages, lost_offsets, message_terms, term_weights,
-                                    unread_messages, valid_logs)
+                                    valid_logs)
 from granary.session import scratch_path
 from granary.sources.tables import Tables
 from granary.streaming import jobs
+from granary.streaming.bus import kafka_messages
+from granary.streaming.received import BusStore, ingest_bus
 from granary.streaming.sinks import read_if_exists, read_latest_snapshot
 
 # --- SQL statements of the same results -------------------------------------
@@ -148,19 +150,31 @@ def keyword_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(log_path).select(*LOG_COLUMNS)
 
 
+def run_bus_ingest(spark: SparkSession, base_dir: str, root: str, topics=BUS_TOPICS, servers: str | None = None) -> BusStore:
+    """Stores all unread records of ``topics`` below ``root``, from the live bus at ``servers`` or else the table ``bus_records``.
+
+    A rerun with the same ``root`` goes on where the last one stopped.
+    """
+    tables = Tables(spark, base_dir)
+    if servers:
+        # Offsets that expired before they were read are missing in the stored ranges, so they need not end the stream.
+        records = kafka_messages(spark, servers, list(topics), fail_on_data_loss=False)
+    else:
+        records = jobs.table_stream(spark, base_dir, "bus_records", tables.bus_records.schema).where(F.col("topic").isin(*topics))
+    store = BusStore(spark, root, tables.bus_positions.where(F.col("topic").isin(*topics)))
+    ingest_bus(records, store, f"{root}/checkpoint").awaitTermination()
+    return store
+
+
 def bus_log_ingest(spark: SparkSession, base_dir: str, topics=BUS_TOPICS) -> DataFrame:
     """Every record of ``topics`` since the consumer's stored positions, as the ingest job routed it.
 
     Status is VALID for rows of the log table, else the code of the dead letter.
     """
-    tables = Tables(spark, base_dir)
-    records = jobs.table_stream(spark, base_dir, "bus_records", tables.bus_records.schema)
-    unread = unread_messages(records.where(F.col("topic").isin(*topics)), tables.bus_positions)
-    root = scratch_path(spark, "bus-log-ingest")
-    jobs.ingest_logs(unread, f"{root}/logs", f"{root}/dead_letters", f"{root}/checkpoint").awaitTermination()
-    routed = classify(tables.bus_records)
-    logs = read_if_exists(spark, f"{root}/logs", valid_logs(routed).schema)
-    dead = read_if_exists(spark, f"{root}/dead_letters", dead_letters(routed).schema)
+    store = run_bus_ingest(spark, base_dir, scratch_path(spark, "bus-log-ingest"), topics)
+    routed = classify(Tables(spark, base_dir).bus_records)
+    logs = read_if_exists(spark, store.logs, valid_logs(routed).schema)
+    dead = read_if_exists(spark, store.dead_letters, dead_letters(routed).schema)
     if logs is None or dead is None:  # the stream had no records
         return routed.select(*IDENTITY, "status", "word", "label", "dt").limit(0)
     nothing = F.lit(None).cast("string")

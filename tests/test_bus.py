@@ -1,9 +1,15 @@
 """Reading a message bus from stored positions, and the offsets it lost, on made-up records."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from granary.operators.logs import lost_offsets
+from granary import jobs
+from granary.operators.logs import IDENTITY, lost_offsets
 from granary.plans import keyed, logs, text_models
+from granary.streaming import received
+from granary.streaming.bus import kafka_options
+from granary.streaming.jobs import file_stream
+from granary.streaming.received import BusStore, ingest_bus, lost_ranges, next_positions
 
 RECORD = "topic string, kafka_partition long, kafka_offset long, msg_key string, value string, kafka_ts timestamp"
 POSITION = "topic string, kafka_partition long, next_offset long"
@@ -31,6 +37,60 @@ def test_ingest_resumes_at_the_stored_positions(spark, bus):
                    ("keyword-log", 1, 5, "EMPTY_MESSAGE", None, None, day)}
 
 
+def part_of_bus(records, offsets):
+    return records.where(f"kafka_offset BETWEEN {offsets[0]} AND {offsets[1]}")
+
+
+def stored_records(spark, store):
+    tables = [spark.read.parquet(path).select(*IDENTITY) for path in (store.logs, store.dead_letters)]
+    return sorted(map(tuple, tables[0].union(tables[1]).collect()))
+
+
+def test_a_restart_stores_every_record_once(spark, bus, monkeypatch):
+    """Batches come with repeats and late records; one fails half-way, one starts with a new checkpoint."""
+    records, positions = (spark.read.parquet(f"{bus}/{name}.parquet") for name in ("bus_records", "bus_positions"))
+    folder, schema = f"{bus}/stream", records.schema
+
+    def run(offsets, checkpoint):
+        part_of_bus(records, offsets).write.mode("append").parquet(folder)
+        store = BusStore(spark, f"{bus}/store", positions)
+        ingest_bus(file_stream(spark, folder, schema), store, f"{bus}/{checkpoint}").awaitTermination()
+        return store
+
+    run((9, 9), "one")
+    with monkeypatch.context() as patched:
+        patched.setattr(received, "ranges_of", lambda rows: 1 / 0)  # after both message tables are written
+        with pytest.raises(StreamingQueryException):
+            run((1, 6), "one")
+    run((6, 7), "one")
+    store = run((5, 5), "two")
+    expected = sorted({(r.topic, r.kafka_partition, r.kafka_offset) for r in records.collect()}
+                      - {("keyword-log", 0, 1), ("keyword-log", 2, 7)})
+    assert stored_records(spark, store) == expected
+    assert sorted(map(tuple, next_positions(store.received()).collect())) == [
+        ("gone", 0, 5), ("keyword-log", 0, 10), ("keyword-log", 1, 6), ("keyword-log", 2, 8), ("other", 0, 5)]
+    assert sorted(map(tuple, lost_ranges(store.received()).collect())) == sorted(map(tuple, lost_offsets(records, positions).collect()))
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_ranges_hold_the_same_offsets(spark, monkeypatch, block):
+    monkeypatch.setattr(received, "BLOCK", block)
+    offsets = [("a", 0, o) for o in (3, 4, 5, 6, 7, 9, 10, 12, 12, 20)] + [("a", 1, 0), ("b", 0, 2), ("b", 0, 3)]
+    ranges = received.ranges_of(spark.createDataFrame(offsets, "topic string, kafka_partition long, kafka_offset long"))
+    assert sorted(map(tuple, ranges.collect())) == [("a", 0, 3, 7), ("a", 0, 9, 10), ("a", 0, 12, 12), ("a", 0, 20, 20), ("a", 1, 0, 0), ("b", 0, 2, 3)]
+
+
+def test_job_reports_positions_and_resumes(spark, bus):
+    report = jobs.bus_ingest(spark, bus, f"{bus}/out")
+    assert report == {"positions": {"keyword-log/0": 10, "keyword-log/1": 6, "keyword-log/2": 8}, "lost_offsets": 4}
+    assert jobs.bus_ingest(spark, bus, f"{bus}/out") == report
+
+
+def test_options_of_the_live_bus():
+    options = kafka_options("host:9092", ["a", "b"], fail_on_data_loss=False)
+    assert options == {"kafka.bootstrap.servers": "host:9092", "subscribe": "a,b", "startingOffsets": "earliest", "failOnDataLoss": "false"}
+
+
 def test_lost_offsets_by_hand(spark, bus):
     expected = [("keyword-log", 0, 3, 4, 2), ("keyword-log", 0, 7, 8, 2), ("other", 0, 3, 3, 1)]
     assert sorted(map(tuple, logs.bus_loss_report(spark, bus).collect())) == expected
