@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from granary.functions.text import category_after_marker, line_words
 from granary.functions.vectors import vector_entries
 from granary.operators import tfidf
+from granary.operators.related import nearest_documents
 from granary.operators.segmentation import segment
 from granary.sources.tables import Tables
 
@@ -173,6 +174,11 @@ def news_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     return segmented_articles(spark, base_dir).select("doc_id", "label", "seg")
 
 
+def related_articles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each article, the ``k`` others closest to it in wording, for 'related news' links."""
+    return nearest_documents(news_segmentation(spark, base_dir), "doc_id", "seg", k)
+
+
 def hashed_term_counts(spark: SparkSession, base_dir: str, num_features: int = 1 << 18) -> DataFrame:
     """Per article and hash slot, the number of its terms in that slot.
 
