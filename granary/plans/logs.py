@@ -20,6 +20,7 @@ from granary.streaming import jobs
 from granary.streaming.bus import kafka_messages
 from granary.streaming.received import BusStore, ingest_bus
 from granary.streaming.sinks import read_if_exists, read_latest_snapshot
+from granary.streaming.windows import WindowCounts
 
 # --- SQL statements of the same results -------------------------------------
 
@@ -243,6 +244,14 @@ def stream_sliding_term_counts(spark: SparkSession, base_dir: str, window: str =
                            lambda s: jobs.term_counts(s, window=window, slide=slide))
 
 
+def stream_sliding_term_counts_bounded(spark: SparkSession, base_dir: str, lateness: int = 3 * 86_400) -> DataFrame:
+    """Sliding counts as above, with a running state of ``lateness`` seconds; later messages still count."""
+    root = scratch_path(spark, "bounded-term-counts")
+    store = WindowCounts(spark, root, lateness=lateness)
+    ingest_bus(message_stream(spark, base_dir), store, f"{root}/checkpoint").awaitTermination()
+    return store.counts()
+
+
 def stream_running_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checkpointed running total of every keyword term over the whole stream."""
     return _snapshot_query(spark, base_dir, "running-term-counts", lambda s: jobs.term_counts(s))
