@@ -169,16 +169,21 @@ def _apart(texts: DataFrame, classes: DataFrame, members: DataFrame, common: np.
                      .select("lead", "set", "n", "part", "away", F.array_except("hashes", "of_lead").alias("own"))
                      .withColumn("kept", F.col("n") - F.size("own")).checkpoint())
 
-    def paired(rows: DataFrame, *on: str) -> DataFrame:
-        return (rows.where("away").select(*on, *[F.col(c).alias(f"{c}_a") for c in ("set", "n", "part", "kept")])
-                    .join(rows.select(*on, "away", *[F.col(c).alias(f"{c}_b") for c in ("set", "n", "part", "kept")]), [*on])
-                    .where("part_a != part_b AND (set_a < set_b OR NOT away)"))
-
-    needed = f"{PERCENT} * (n_a + n_b) <= {100 + PERCENT} * "
-    by_lead = paired(changed, "lead").where(needed + "least(kept_a, kept_b)")
-    by_own = (paired(changed.withColumn("h", F.explode("own")), "lead", "h")
-              .groupBy("lead", "set_a", "set_b", "n_a", "n_b", "kept_a", "kept_b").agg(F.count(F.lit(1)).alias("met"))
-              .where(needed + "(least(kept_a, kept_b) + met)"))
+    def paired(rows: DataFrame, shared: str, *on: str) -> DataFrame:
+        """Pairs of one ``lead``, and of equal ``on``, that are similar if they share ``shared`` shingles."""
+        columns = ("set", "n", "part", "kept", "left")
+        return (rows.where("away").select("lead", *on, *[F.col(c).alias(f"{c}_a") for c in columns])
+                    .join(rows.select("lead", *on, "away", *[F.col(c).alias(f"{c}_b") for c in columns]), ["lead", *on])
+                    .where("part_a != part_b AND (set_a < set_b OR NOT away)")
+                    .where(f"{PERCENT} * (n_a + n_b) <= {100 + PERCENT} * ({shared})"))
+
+    by_lead = paired(changed.withColumn("left", F.lit(0)), "least(kept_a, kept_b)")
+    # Where two sets meet first in the global order, no more than the shorter rest can still follow. Frequent
+    # shingles come last, so sets that have only those in common don't meet. Those behind the last place at
+    # which any similar set must have met are left out.
+    met = (changed.select("*", F.posexplode("own").alias("place", "h")).withColumn("left", F.size("own") - F.col("place"))
+                  .where(f"left >= greatest(1, ({PERCENT} * n + 99) div 100 - kept)"))
+    by_own = paired(met, "least(kept_a, kept_b) + least(left_a, left_b)", "h")
     ends = ["set_a", "set_b", "n_a", "n_b"]
     return by_lead.select(*ends).union(by_own.select(*ends)).distinct().toDF("a", "b", "n_a", "n_b")
 
@@ -203,13 +208,8 @@ def _compared(texts: DataFrame, classes: DataFrame, members: DataFrame, pairs: D
     return _links(texts, classes, members.sparkSession.read.parquet(path), common).checkpoint()
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_shingles, component_id) for each document.
-
-    Documents link when their sets of five-word shingles have a Jaccard similarity of 0.75 or more;
-    ``component_id`` is the smallest key that links reach. Documents without words link with nothing.
-    Null keys never name a component that has another key; rows that share a key count one by one.
-    """
+def _grouped(spark: SparkSession, docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's set of shingles, the distinct sets, and the components (set, component) of those with links."""
     texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(F.col(text)).alias("text_hash"),
                         F.col(text).alias("text"))
     common = common_shingles(texts)
@@ -243,7 +243,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
         _apart(texts, classes, rest.where(F.col("_n") > LARGE_GROUP), common))
     part_of = connected_components(links.union(_compared(texts, classes, members, pairs, common, f"{path}/pairs-2")))
 
-    linked = part_of.toDF("set", "component").join(classes, "set")
+    return sets, classes, part_of.toDF("set", "component")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_shingles, component_id) for each document.
+
+    Documents link when their sets of five-word shingles have a Jaccard similarity of 0.75 or more;
+    ``component_id`` is the smallest key that links reach. Documents without words link with nothing.
+    Null keys never name a component that has another key; rows that share a key count one by one.
+    """
+    sets, classes, part_of = _grouped(spark, docs, key, text)
+    linked = part_of.join(classes, "set")
     roots = linked.groupBy("component").agg(F.min("first_key").alias("root"))
     named = classes.join(linked.join(roots, "component").select("set", "root"), "set", "left").select(
         "set", F.coalesce("root", "first_key").alias("component_id"))
@@ -254,18 +265,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest key.
 
-    Of repeated rows, and of equal texts without a key, one stays.
+    Rows are told apart by key and text, so different texts that share a key, or have none, are judged one by
+    one. A row without a key stays only if no row of its group has one. Of repeated rows one stays.
     """
+    sets, _, part_of = _grouped(spark, docs, key, text)
     path = scratch_path(spark, "groups")
-    near_duplicates(spark, docs, key, text).write.parquet(path)
-    groups = spark.read.parquet(path)
-    copies = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    (sets.join(part_of, "set", "left").select("key", "text_hash", F.coalesce("component", "set").alias("group"))
+         .write.parquet(path))
+    rows = spark.read.parquet(path)
+    row = F.struct(F.isnull("key").alias("no_key"), "key", "text_hash")
+    first = rows.where("group IS NOT NULL").groupBy("group").agg(F.min(row).alias("first"))
+    copies = rows.join(first, "group").where(row != F.col("first")).select("key", F.col("text_hash").alias("_hash")).distinct()
+    copies = copies.withColumnRenamed("key", "_key")
     # Rows that their key doesn't tell apart are few; only they are compared by text.
-    shared = groups.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col(key).alias("_key"))
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("key").alias("_key"))
     if copies.count() <= BROADCAST_ROWS:
         copies = F.broadcast(copies)
-    rows = docs.join(copies, key, "left_anti")
+    kept = docs.join(copies, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(F.col(text)) == F.col("_hash")), "left_anti")
     if shared.isEmpty():
-        return rows
+        return kept
     same = F.col(key).eqNullSafe(F.col("_key"))
-    return rows.join(shared, same, "left_anti").union(rows.join(shared, same, "left_semi").dropDuplicates([key, text]))
+    return kept.join(shared, same, "left_anti").union(kept.join(shared, same, "left_semi").dropDuplicates([key, text]))
