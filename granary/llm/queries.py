@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +105,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_surrogates(docs: DataFrame, count: str | None = None) -> DataFrame:
     """``docs`` with personal data and secrets replaced. The environment variable SURROGATE_KEY holds
-    the secret key; runs with the same key agree."""
-    return replace_entities(docs, os.environ.get("SURROGATE_KEY", "corpus"), count=count)
+    the secret key; runs with the same key agree. Without it, each run draws a key of its own."""
+    return replace_entities(docs, os.environ.get("SURROGATE_KEY") or token_hex(16), count=count)
 
 
 def private_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:

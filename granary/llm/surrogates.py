@@ -22,7 +22,7 @@ _PERSON = (rf"(?<!\p{{L}})(?:{_TITLES})+(?:\p{{Lu}}\. ?){{0,2}}{_NAME}"
 # Kind: what to detect, and how to split it into a head to keep, a body to replace and a tail to keep.
 # Heads keep what says the type: a country, an issuer. No surrogate reads as one of an earlier kind.
 KINDS: dict[str, tuple[str, str]] = {
-    "email": (rf"(?<![{_MAIL}.+-])[{_MAIL}.+-]+@[{_MAIL}-]+(?:\.[{_MAIL}-]+)*\.\p{{L}}{{2,}}", r"^()(.*)(\.\p{L}+)$"),
+    "email": (rf"(?<![{_MAIL}.+-])[{_MAIL}.+-]+@(?!\.)[{_MAIL}.-]*[{_MAIL}-]\.\p{{L}}{{2,}}", r"^()(.*)(\.\p{L}+)$"),
     "secret": (r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[^\s\"']{6,}",
                r"^(.*?[:=]\s*[\"']?)([^\s\"']+)()$"),
     "access_key": (r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])", r"^(....)(.*)()$"),
@@ -44,11 +44,12 @@ CODED = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQR
 ROUNDS = 6
 
 
-def _moved(part: str, by: str, classes: tuple[str, ...]) -> str:
-    """SQL: the i-th character of ``part`` moved on within its class by the number ``by``."""
+def _moved(part: str, by: str, classes: tuple[str, ...], digest: str = "''") -> str:
+    """SQL: the i-th character of ``part`` moved on within its class by the number ``by``, in which d is the ``digest``."""
     cases = " ".join(f"WHEN locate(c, '{chars}') > 0 THEN "
                      f"substring('{chars}', pmod(locate(c, '{chars}') - 1 + {by}, {len(chars)}) + 1, 1)" for chars in classes)
-    return f"array_join(transform(regexp_extract_all({part}, '(?s).', 0), (c, i) -> CASE {cases} ELSE c END), '')"
+    moved = f"array_join(transform(regexp_extract_all({part}, '(?s).', 0), (c, i) -> CASE {cases} ELSE c END), '')"
+    return f"transform(array({digest}), d -> {moved})[0]"  # so the digest is taken once, not for each character
 
 
 def _permuted(body: str, key: str, classes: tuple[str, ...]) -> str:
@@ -61,12 +62,12 @@ def _permuted(body: str, key: str, classes: tuple[str, ...]) -> str:
     left, right = "substring(b, 1, length(b) div 2)", "substring(b, length(b) div 2 + 1)"
 
     def turns(text: str, order: str, sign: str) -> str:
-        def by(half: str) -> str:
-            return f"{sign} int(conv(substring(sha2(concat('{key}|', r, '|', {half}), 256), i * 3 % 62 + 1, 3), 16, 10))"
+        def move(half: str, other: str) -> str:
+            by = f"{sign} int(conv(substring(d, i * 3 % 62 + 1, 3), 16, 10))"
+            return _moved(half, by, classes, f"sha2(concat('{key}|', r, '|', {other}), 256)")
 
         return (f"aggregate(sequence({order}), {text}, (b, r) -> CASE WHEN r % 2 = 1 "
-                f"THEN concat({left}, {_moved(right, by(left), classes)}) "
-                f"ELSE concat({_moved(left, by(right), classes)}, {right}) END)")
+                f"THEN concat({left}, {move(right, left)}) ELSE concat({move(left, right)}, {right}) END)")
 
     return turns(_moved(turns(body, f"1, {ROUNDS}", ""), "1", classes), f"{ROUNDS}, 1", "-")
 
