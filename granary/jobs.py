@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from granary.operators import cells as C
 from granary.operators.factorization import factor_tables, top_users
 from granary.operators.metrics import regression_metrics
+from granary.operators.ratings import clean_ratings
 from granary.plans import (baskets, factorization, heart, keyed, logs, names, recommend, shop, text,
                            text_models)
 from granary.sources import files
@@ -90,6 +91,12 @@ def segmentation(spark: SparkSession, base_dir: str, out: str) -> dict:
     return {"articles": _parquet(text.news_segmentation(spark, base_dir), f"{out}/segmented_articles")}
 
 
+def news_keywords(spark: SparkSession, base_dir: str, out: str) -> dict:
+    """Keyword messages of the news articles, one JSON object a line."""
+    text.keyword_messages(text.news_keyword_messages(spark, base_dir)).select("value").write.mode("errorifexists").text(f"{out}/messages")
+    return {"messages": spark.read.text(f"{out}/messages").count()}
+
+
 def segmented_load(spark: SparkSession, base_dir: str, out: str, table: str = "segmented_news") -> dict:
     """Stores the corpus lines as text files, declares a table over them and overwrites ``table`` with
     the lines, their words and their categories."""
@@ -173,6 +180,25 @@ def als_explicit(spark: SparkSession, base_dir: str, out: str) -> dict:
     return {"test_rmse": factorization.holdout_rmse(fit)}
 
 
+def rating_import(spark: SparkSession, base_dir: str, out: str) -> dict:
+    """Imports rating lines, sets unusable ones aside and trains the recommender on the rest."""
+    _parquet(factorization.rating_file_import(spark, base_dir), f"{out}/rating_lines")
+    lines = spark.read.parquet(f"{out}/rating_lines")
+    unusable = _parquet(lines.where("NOT valid").select("line_no", "line"), f"{out}/unusable_lines")
+    fit = factorization.fit_ratings(clean_ratings(lines.where("valid")).select("user_id", "item_id", "rating"))
+    _parquet(factorization.fx.top_items(fit.model, 10), f"{out}/items_per_user")
+    _parquet(top_users(fit.model, 10), f"{out}/users_per_item")
+    report = {"unusable_lines": unusable, "test_rmse": factorization.holdout_rmse(fit)}
+    fit.train.unpersist()
+    return report
+
+
+def backtest(spark: SparkSession, base_dir: str, out: str) -> dict:
+    """Measures past recommendations by what users rated later: per user, and on average."""
+    _parquet(recommend.recommendation_backtest(spark, base_dir), f"{out}/backtest")
+    return spark.read.parquet(f"{out}/backtest").agg(F.avg("precision").alias("precision"), F.avg("recall").alias("recall")).first().asDict()
+
+
 def als_implicit(spark: SparkSession, base_dir: str, out: str) -> dict:
     """Implicit ALS: id maps, factor tables and the (ungated) test RMSE."""
     fit = factorization.fit_implicit(spark, base_dir)
@@ -259,6 +285,7 @@ JOBS: dict[str, Callable[..., dict]] = {
     "reorder_model": reorder_model,
     "corpus_tfidf": corpus_tfidf,
     "segmentation": segmentation,
+    "news_keywords": news_keywords,
     "segmented_load": segmented_load,
     "name_similarity": name_similarity,
     "contact_cell_table": contact_cell_table,
@@ -269,6 +296,8 @@ JOBS: dict[str, Callable[..., dict]] = {
     "bus_ingest": bus_ingest,
     "als_explicit": als_explicit,
     "als_implicit": als_implicit,
+    "rating_import": rating_import,
+    "backtest": backtest,
     "basket_rules": basket_rules,
     "news_classifier": news_classifier,
     "news_clusters": news_clusters,

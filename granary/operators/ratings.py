@@ -21,3 +21,20 @@ def clean_ratings(ratings: DataFrame, low: float = 0.5, high: float = 5.0) -> Da
     return latest.select("user_id", "item_id",
                          F.col("_last.rating").alias("rating"),
                          F.col("_last.rated_at").alias("rated_at"))
+
+
+RATING_LINE = r"\A([0-9]+)::([0-9]+)::([0-9]+(?:[.][0-9]+)?)::([0-9]+)(?:::)*\z"
+
+
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``valid`` and, for valid lines, the typed fields of ``user::item::rating::seconds since 1970``.
+
+    Empty fields at the end don't count. Other lines get nulls, as do numbers too large for their type.
+    """
+    valid = F.col("line").rlike(RATING_LINE)
+    user, item, rating, seconds = (F.when(valid, F.regexp_extract("line", RATING_LINE, i)) for i in range(1, 5))
+    seconds = seconds.try_cast("long")
+    return lines.select(
+        *lines.columns, F.coalesce(valid, F.lit(False)).alias("valid"), user.try_cast("long").alias("user_id"),
+        item.try_cast("long").alias("item_id"), rating.try_cast("float").alias("rating"),
+        F.when(seconds < 253_402_300_800, F.timestamp_seconds(seconds)).alias("rated_at"))

@@ -130,3 +130,18 @@ def tfidf_weights(counts: DataFrame, col: str, docs: DataFrame, vocabulary: Data
            .select("index", F.log((F.col("N") + 1) / (F.col("df") + 1)).alias("_idf")))
     return (counts.join(idf, "index")
                   .select(col, "index", (F.col("count") * F.col("_idf")).alias("weight")))
+
+
+def leading_terms(docs: DataFrame, key: str, terms: str, k: int = 5) -> DataFrame:
+    """(key, rank, term, weight): each document's ``k`` terms of largest weight, ties by the smaller term.
+
+    A term weighs its share of the document's terms times ln(N / (df + 1)), with N the number of all documents.
+    """
+    counts = (docs.select(key, F.size(terms).alias("_all"), F.explode(terms).alias("term"))
+                  .groupBy(key, "_all", "term").agg(F.count(F.lit(1)).alias("_n")))
+    idf = (counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(corpus_size(docs)))
+                 .select("term", F.log(F.col("N") / (F.col("_df") + 1)).alias("_idf")))
+    weighed = counts.join(idf, "term").withColumn("weight", F.col("_n") / F.col("_all") * F.col("_idf"))
+    # Weights are compared to 12 decimals, so that equal ones tie whatever the order of their factors.
+    best = Window.partitionBy(key).orderBy(F.round("weight", 12).desc(), "term")
+    return weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(key, "rank", "term", "weight")

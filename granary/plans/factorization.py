@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from granary.functions.keys import hash_fraction, utc_instant
 from granary.operators import factorization as fx
 from granary.operators.metrics import regression_metrics
-from granary.operators.ratings import clean_ratings
+from granary.operators.ratings import clean_ratings, parse_rating_lines
 from granary.operators.tfidf import frequency_index
 from granary.sources.tables import Tables
 
@@ -32,8 +32,12 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_explicit(spark: SparkSession, base_dir: str, holdout: float | None = 0.2,
                  rank: int = 10, max_iter: int = 5, reg: float = 0.01) -> AlsFit:
+    """Explicit ALS on the cleaned ratings of the table."""
+    return fit_ratings(_clean(spark, base_dir), holdout, rank, max_iter, reg)
+
+
+def fit_ratings(data: DataFrame, holdout: float | None = 0.2, rank: int = 10, max_iter: int = 5, reg: float = 0.01) -> AlsFit:
     """Explicit ALS on cleaned ratings; with ``holdout`` a seeded hash of (user, item) splits off a test side."""
-    data = _clean(spark, base_dir)
     if holdout:
         frac = hash_fraction(SEED, "user_id", "item_id")
         train, test = data.where(frac < 1 - holdout), data.where(frac >= 1 - holdout)
@@ -54,6 +58,19 @@ def als_explicit_ratings(spark: SparkSession, base_dir: str, n: int = 10) -> Dat
     return fx.top_items(fit_explicit(spark, base_dir).model, n)
 
 
+RATING_FILE_IMPORT_SQL = """
+WITH p AS (SELECT *, regexp_extract(line, '^([0-9]+)::([0-9]+)::([0-9]+([.][0-9]+)?)::([0-9]+)(::)*$', ['u', 'i', 'r', 'x', 't']) AS f,
+                  regexp_full_match(line, '[0-9]+::[0-9]+::[0-9]+([.][0-9]+)?::[0-9]+(::)*') AS valid FROM rating_lines)
+SELECT line_no, line, valid, CASE WHEN valid THEN TRY_CAST(f.u AS BIGINT) END AS user_id, CASE WHEN valid THEN TRY_CAST(f.i AS BIGINT) END AS item_id,
+       CASE WHEN valid THEN TRY_CAST(f.r AS FLOAT) END AS rating, CASE WHEN valid THEN to_timestamp(TRY_CAST(f.t AS BIGINT)) END AS rated_at
+FROM p"""
+
+
+def rating_file_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line of an exported rating file with its typed fields, null where the line is unusable."""
+    return parse_rating_lines(Tables(spark, base_dir).rating_lines.select("line_no", "line"))
+
+
 def als_factor_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """User and item factor rows of explicit ALS fitted on all cleaned ratings."""
     return fx.factor_tables(fit_explicit(spark, base_dir, holdout=None).model)

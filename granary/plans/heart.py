@@ -353,10 +353,20 @@ def heart_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit_decision_tree(spark, base_dir).output
 
 
+TRIES = 20
+
+
 def fit_kmeans(spark: SparkSession, base_dir: str, k: int = 8, max_iter: int = 30, seed: int = SEED) -> Fit:
-    """k-means on the eight measurements; reports the centres."""
-    vecs = feature_vectors(spark, base_dir).select("record_id", "features")
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(vecs)
+    """k-means on the eight measurements; reports the centres.
+
+    A run that is cut off before its centres rest is repeated with the next seed, at most ``TRIES`` times.
+    """
+    vecs = feature_vectors(spark, base_dir).select("record_id", "features").cache()
+    for n in range(TRIES):
+        model = KMeans(k=k, maxIter=max_iter, seed=seed + n, featuresCol="features").fit(vecs)
+        if model.summary.numIter < max_iter:
+            break
+    vecs.unpersist()
     out = model.transform(vecs).select("record_id", F.col("prediction").cast("int").alias("cluster"))
     return Fit(model, out, {"centres": [list(c) for c in model.clusterCenters()]})
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.keys import split_side, utc_instant
 from granary.operators import user_cf
+from granary.operators.metrics import ranked_list_hits
 from granary.operators.ranking import first_n
 from granary.operators.ratings import clean_ratings
 from granary.operators.shop import purchases
@@ -125,6 +126,22 @@ SELECT user_id, item_id, rating, rated_at,
 FROM ratings"""
 
 
+_CUTOFF = "TIMESTAMPTZ '2026-05-01 00:00:00+00'"
+_LATER_CTE = CLEAN_RATINGS_CTE.replace("clean AS", "later AS").replace("ratings WHERE", f"ratings WHERE rated_at >= {_CUTOFF} AND")
+
+RECOMMENDATION_BACKTEST_SQL = _CF_WITH.replace("ratings WHERE", f"ratings WHERE rated_at < {_CUTOFF} AND") + "," + _LATER_CTE + """,
+best AS (SELECT user_id, item_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item_id) AS rk FROM cand) t WHERE rk <= 10),
+liked AS (SELECT user_id, item_id FROM later l WHERE user_id IN (SELECT user_id FROM clean)
+          AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.user_id = l.user_id AND c.item_id = l.item_id)),
+given AS (SELECT user_id, count(*) AS recommended FROM best GROUP BY user_id),
+total AS (SELECT user_id, count(*) AS relevant, count(b.item_id) AS hits
+          FROM liked LEFT JOIN best b USING (user_id, item_id) GROUP BY user_id)
+SELECT user_id, coalesce(recommended, 0) AS recommended, relevant, hits,
+       hits / recommended AS precision, hits / relevant AS recall
+FROM total LEFT JOIN given USING (user_id)"""
+
+
 # --- queries ---------------------------------------------------------------
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,6 +153,14 @@ def user_cf_recommendations(spark: SparkSession, base_dir: str, k: int = 10, n:
     return user_cf.recommend(_clean(spark, base_dir), k=k, n=n)
 
 
+def recommendation_backtest(spark: SparkSession, base_dir: str, cutoff: str = "2026-05-01 00:00:00") -> DataFrame:
+    """How many of the items recommended from ratings before the UTC cutoff each user went on to rate."""
+    ratings, before = Tables(spark, base_dir).ratings, F.col("rated_at") < utc_instant(cutoff)
+    past, later = (clean_ratings(ratings.where(side)).select("user_id", "item_id", "rating") for side in (before, ~before))
+    new = later.join(past, ["user_id", "item_id"], "left_anti").join(past.select("user_id").distinct(), "user_id", "left_semi")
+    return ranked_list_hits(user_cf.recommend(past, k=10, n=10), new)
+
+
 def user_rating_norms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Euclidean norm and item count of each user's cleaned ratings."""
     return user_cf.user_norms(_clean(spark, base_dir))

@@ -174,6 +174,19 @@ def news_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     return segmented_articles(spark, base_dir).select("doc_id", "label", "seg")
 
 
+def news_keyword_messages(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` leading keywords of every article, with the article's label."""
+    articles = news_segmentation(spark, base_dir)
+    return tfidf.leading_terms(articles, "doc_id", "seg", k).join(articles.select("doc_id", "label"), "doc_id")
+
+
+def keyword_messages(keywords: DataFrame) -> DataFrame:
+    """One JSON message for each article, as the log ingest reads them: ``term_weight`` pairs by rank, and the label."""
+    pairs = F.transform(F.array_sort(F.collect_list(F.struct("rank", "term", "weight"))),
+                        lambda x: F.concat(x.term, F.lit("_"), F.format_string("%.6f", x.weight)))
+    return keywords.groupBy("doc_id").agg(F.to_json(F.struct(F.array_join(pairs, ",").alias("word"), F.first("label").alias("label"))).alias("value"))
+
+
 def related_articles(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For each article, the ``k`` others closest to it in wording, for 'related news' links."""
     return nearest_documents(news_segmentation(spark, base_dir), "doc_id", "seg", k)

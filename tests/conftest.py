@@ -31,6 +31,11 @@ def small():
     return sf_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    return sf_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny():
     return sf_dir("sf0.001")

@@ -30,6 +30,14 @@ def test_kmeans_assigns_nearest_centre(spark, small):
         assert d[r.cluster] <= d.min() + 1e-6
 
 
+def test_kmeans_centres_are_the_means_of_their_members(spark, large):
+    fit = heart.fit_kmeans(spark, large)
+    rows = heart.feature_vectors(spark, large).select("record_id", "features").join(fit.output, "record_id").collect()
+    points, clusters = np.array([r.features.toArray() for r in rows]), np.array([r.cluster for r in rows])
+    for i, centre in enumerate(fit.report["centres"]):
+        assert points[clusters == i].mean(0) == pytest.approx(centre, abs=1e-3)
+
+
 def test_logistic_regression_laws(spark, small):
     fit = heart.fit_logistic_regression(spark, small)
     hist = fit.report["loss_history"]

@@ -3,6 +3,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from granary.operators import tfidf
+from granary.operators.logs import classify, message_terms
 from granary.operators.segmentation import segment
 from granary.plans import text
 from oracle_compare import compare
@@ -119,3 +120,15 @@ def test_segmentation_matches_plain_python(spark, small):
     assert set(got) == set(arts)
     for doc_id, content in arts.items():
         assert got[doc_id] == _segment_plain(content, words, max_len), doc_id
+
+
+def test_leading_terms_and_their_messages(spark):
+    docs = spark.createDataFrame([(1, ["数据", "数据", "ETL"]), (2, ["a", "b"]), (3, []), (4, ["b", "a", "a"])], "doc_id long, seg array<string>")
+    keywords = tfidf.leading_terms(docs, "doc_id", "seg", k=2).withColumn("label", F.lit("x"))
+    got = {(r.doc_id, r["rank"]): (r.term, round(r.weight, 6)) for r in keywords.collect()}
+    assert got == {(1, 1): ("数据", 0.462098), (1, 2): ("ETL", 0.231049), (2, 1): ("a", 0.143841), (2, 2): ("b", 0.143841),
+                   (4, 1): ("a", 0.191788), (4, 2): ("b", 0.095894)}
+    messages = text.keyword_messages(keywords).selectExpr("'t' AS topic", "0L AS kafka_partition", "doc_id AS kafka_offset", "value",
+                                                          "timestamp'2026-01-01' AS kafka_ts")
+    terms = message_terms(classify(messages), extra=("kafka_offset",)).collect()
+    assert sorted(map(tuple, terms)) == sorted((d, t) for (d, _), (t, _) in got.items())
