@@ -17,7 +17,7 @@ from granary.operators import cells as C
 from granary.operators.factorization import factor_tables, top_users
 from granary.operators.metrics import regression_metrics
 from granary.operators.ratings import clean_ratings
-from granary.plans import (baskets, factorization, heart, keyed, logs, names, recommend, shop, text,
+from granary.plans import (baskets, factorization, feature_files, heart, keyed, logs, names, recommend, shop, text,
                            text_models)
 from granary.sources import files
 from granary.streaming.received import lost_ranges, next_positions
@@ -72,13 +72,15 @@ def reorder_features(spark: SparkSession, base_dir: str, out: str) -> dict:
 
 
 def reorder_model(spark: SparkSession, base_dir: str, out: str) -> dict:
-    """Fits the reorder model, saves it, scores 'test' target orders and reports ROC areas."""
-    model, scored, feats = shop.fit_reorder_model(spark, base_dir)
-    model.write().overwrite().save(f"{out}/reorder_model")
-    probs = shop.score_target_orders(spark, base_dir)
-    n = _parquet(probs, f"{out}/test_order_probabilities")
-    metrics = {r.split: (r.rows, r.roc_area) for r in shop.reorder_model_train(spark, base_dir).collect()}
-    return {"scored_test_rows": n, "roc": metrics}
+    """Fits the reorder model once, saves it, scores the orders to predict, lists their products, reports quality."""
+    fit = shop.fit_reorder_model(spark, base_dir)
+    fit.model.write().overwrite().save(f"{out}/reorder_model")
+    threshold = shop.best_threshold(fit)
+    orders = spark.read.parquet(f"{base_dir.rstrip('/')}/shop_orders.parquet")
+    return {"scored_test_rows": _parquet(fit.targets, f"{out}/test_order_probabilities"),
+            "predicted_orders": _parquet(shop.predicted_baskets(fit, orders, threshold), f"{out}/next_baskets"),
+            "roc": {r.split: (r.rows, r.roc_area) for r in shop.reorder_model_quality(fit).collect()},
+            "threshold": threshold, "f1": shop.threshold_quality(fit, threshold)}
 
 
 def corpus_tfidf(spark: SparkSession, base_dir: str, out: str) -> dict:
@@ -274,6 +276,18 @@ def heart_tree(spark: SparkSession, base_dir: str, out: str) -> dict:
     return {"test_error": err}
 
 
+def feature_tree(spark: SparkSession, base_dir: str, out: str) -> dict:
+    """Tree on a sparse feature file: predictions, rules as text, lines set aside and the test error."""
+    _parquet(feature_files.parsed_lines(spark, base_dir), f"{out}/checked_lines")
+    lines = spark.read.parquet(f"{out}/checked_lines")
+    aside = _parquet(lines.where("NOT valid").select("line_no", "line"), f"{out}/unusable_lines")
+    fit = feature_files.fit_feature_tree(lines.where("valid"))
+    _parquet(fit.predictions, f"{out}/predictions")
+    spark.createDataFrame([(fit.rules,)], "value string").write.text(f"{out}/tree_rules")
+    test = spark.read.parquet(f"{out}/predictions").where("part = 'test'")
+    return {"unusable_lines": aside, "test_error": 1.0 - heart.accuracy(test, "label", "predicted")}
+
+
 JOBS: dict[str, Callable[..., dict]] = {
     "recommendations": recommendations,
     "next_items": next_items,
@@ -302,6 +316,7 @@ JOBS: dict[str, Callable[..., dict]] = {
     "news_classifier": news_classifier,
     "news_clusters": news_clusters,
     "heart_tree": heart_tree,
+    "feature_tree": feature_tree,
     "heart_clusters": heart_clusters,
     "heart_logistic": heart_logistic,
     "heart_bayes": heart_bayes,

@@ -43,7 +43,19 @@ def mine(basket_df: DataFrame, min_support: float = 0.01, min_confidence: float
 
 
 def complete(result: BasketRules, basket_df: DataFrame, basket: str = "order_id") -> DataFrame:
-    """Per basket, the ascending consequents of applicable rules not already in it; empty ones dropped."""
-    predicted = result.model.transform(basket_df)
-    return (predicted.select(basket, F.array_sort("prediction").alias("prediction"))
-                     .where(F.size("prediction") > 0))
+    """Per basket, the ascending consequents of applicable rules not already in it; empty ones dropped.
+
+    Every rule is filed under the rarest product of its antecedent. A basket looks up only the rules of
+    its own products and then checks the whole antecedent, so rules of products that it lacks are never
+    tested, and the rules stay a distributed table.
+    """
+    # Rules with the same antecedent are tested once.
+    sides = result.rules.groupBy("antecedent").agg(F.collect_set("consequent").alias("consequents"))
+    counts = basket_df.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    filed = (sides.withColumn("item", F.explode("antecedent")).join(counts, "item")
+                  .groupBy("antecedent").agg(F.min_by("item", F.struct("n", "item")).alias("item"),
+                                             F.first("consequents").alias("consequents")))
+    held = basket_df.select(basket, "items", F.explode("items").alias("item"))
+    applied = held.join(filed, "item").where(F.size(F.array_except("antecedent", "items")) == 0)
+    new = applied.select(basket, F.explode(F.array_except("consequents", "items")).alias("item"))
+    return new.groupBy(basket).agg(F.array_sort(F.collect_set("item")).alias("prediction"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.keys import hash_fraction
 from granary.operators import reorder
+from granary.operators.metrics import f1_by_threshold
 from granary.operators.ranking import top_k_per_group
 from granary.operators.shop import (distinct_lines, distinct_orders, lines_with_orders,
                                     prior_lines)
@@ -303,45 +306,82 @@ def product_name_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.select("product_id", "product_name", F.length("product_name").cast("int").alias("name_length"))
 
 
-def fit_reorder_model(spark: SparkSession, base_dir: str, train_share: float = 0.7, seed: int = 42):
+@dataclass
+class ReorderFit:
+    model: PipelineModel
+    labelled: DataFrame
+    targets: DataFrame
+
+
+def fit_reorder_model(spark: SparkSession, base_dir: str, train_share: float = 0.7, seed: int = 42) -> ReorderFit:
     """Logistic regression (10 iterations, no penalty) on the labelled feature rows.
 
     Rows are split by a seeded hash of (order_id, product_id), so a row's
-    side never depends on the layout. Returns the fitted pipeline and the
-    scored labelled rows with their side in ``train``.
+    side never depends on the layout. The feature table is built once and stored in the shared
+    checkpoint folder, since fitting, measuring and predicting all read it. Returns the fitted
+    pipeline, the labelled rows with their ``probability`` and side (``train``), and the candidate
+    products of the orders to predict with their ``probability``.
     """
-    feats = reorder_features(Tables(spark, base_dir))
+    path = scratch_path(spark, "reorder-features")
+    reorder_features(Tables(spark, base_dir)).write.parquet(path)
+    feats = spark.read.parquet(path)
     labelled = (feats.where(F.col("eval_set") == "train")
                      .withColumn("train", hash_fraction(seed, "order_id", "product_id") < train_share)
-                     .withColumn("label", F.col("label").cast("double"))
-                     .cache())
+                     .withColumn("label", F.col("label").cast("double")))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=reorder.FEATURES, outputCol="features"),
         LogisticRegression(maxIter=10, regParam=0.0, labelCol="label", featuresCol="features"),
     ])
     model = pipe.fit(labelled.where("train"))
-    return model, model.transform(labelled), feats
+    chance = vector_to_array("probability")[1]
+    return ReorderFit(model, model.transform(labelled).withColumn("probability", chance),
+                      model.transform(feats.where(F.col("eval_set") == "test")).select(
+                          "order_id", "product_id", chance.alias("probability")))
 
 
-def reorder_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row count and ROC area of the reorder model on its train and test sides."""
-    _, scored, _ = fit_reorder_model(spark, base_dir)
+def reorder_model_quality(fit: ReorderFit) -> DataFrame:
+    """Row count and ROC area of a fitted reorder model on its train and test sides."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                        metricName="areaUnderROC", numBins=0)
     rows = []
     for name, flag in (("train", True), ("test", False)):
-        part = scored.where(F.col("train") == flag)
+        part = fit.labelled.where(F.col("train") == flag)
         rows.append((name, part.count(), float(ev.evaluate(part))))
-    return spark.createDataFrame(rows, "split string, rows bigint, roc_area double")
+    return fit.labelled.sparkSession.createDataFrame(rows, "split string, rows bigint, roc_area double")
+
+
+def reorder_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and ROC area of the reorder model on its train and test sides."""
+    return reorder_model_quality(fit_reorder_model(spark, base_dir))
 
 
 def reorder_test_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reorder probability of every candidate product of every 'test' target order."""
-    return score_target_orders(spark, base_dir)
+    return fit_reorder_model(spark, base_dir).targets
+
+
+def best_threshold(fit: ReorderFit) -> float:
+    """The probability from which on counting a product as reordered gives the highest F1 on the train side."""
+    return f1_by_threshold(fit.labelled.where("train"), "probability", "label").where("is_best").first().threshold
+
+
+def threshold_quality(fit: ReorderFit, threshold: float) -> dict[str, float]:
+    """F1 of each side of the split when every product at or above ``threshold`` counts as reordered."""
+    hit = (F.col("probability") >= threshold).cast("int")
+    f1 = F.try_divide(2 * F.sum(hit * F.col("label")), F.sum(hit) + F.sum("label"))
+    sides = fit.labelled.groupBy("train").agg(F.coalesce(f1, F.lit(0.0)).alias("f1")).collect()
+    return {"train" if r.train else "test": r.f1 for r in sides}
+
+
+def predicted_baskets(fit: ReorderFit, orders: DataFrame, threshold: float) -> DataFrame:
+    """Each order to predict with the products that reach ``threshold``, ascending; an empty list if none does."""
+    chosen = F.when(F.col("probability") >= threshold, F.col("product_id"))
+    lists = fit.targets.groupBy("order_id").agg(F.array_sort(F.collect_set(chosen)).alias("products"))
+    users = distinct_orders(orders).where(F.col("eval_set") == "test").select("order_id", "user_id")
+    return users.join(lists, "order_id").select("order_id", "user_id", "products")
 
 
-def score_target_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability of reorder for every 'test' target order and candidate product."""
-    model, _, feats = fit_reorder_model(spark, base_dir)
-    scored = model.transform(feats.where(F.col("eval_set") == "test"))
-    return scored.select("order_id", "product_id", vector_to_array("probability")[1].alias("probability"))
+def next_basket_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earlier products that each open order will probably contain again."""
+    fit = fit_reorder_model(spark, base_dir)
+    return predicted_baskets(fit, Tables(spark, base_dir).shop_orders, best_threshold(fit))
