@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from granary.operators import cells as C
 from granary.operators.factorization import factor_tables, top_users
 from granary.operators.metrics import regression_metrics
+from granary.operators.parted import PartedTable
 from granary.operators.ratings import clean_ratings
 from granary.plans import (baskets, factorization, feature_files, heart, keyed, logs, names, recommend, shop, text,
                            text_models)
@@ -158,6 +159,21 @@ def contacts_upsert(spark: SparkSession, base_dir: str, out: str, base_path: str
     return {"rows": _parquet(snapshot, target)}
 
 
+def contact_delivery(spark: SparkSession, base_dir: str, out: str, parts: int = 256) -> dict:
+    """Adds a delivery of contacts to the tables kept in ``out``: each phone's latest details and its history.
+
+    Run it with the same ``out`` for every delivery. Only the parts that hold phones of the delivery are written.
+    """
+    contacts = spark.read.parquet(f"{base_dir.rstrip('/')}/contacts.parquet").select(*keyed.CONTACT_FIELDS, "updated_at")
+    order = [F.col("updated_at"), *[F.col(c) for c in keyed.CONTACT_DETAILS]]
+    latest = PartedTable(spark, f"{out}/contacts", contacts.schema, "phone", parts)
+    written = latest.apply(contacts, lambda base, new: C.upsert_by_key(base, new, "phone", order))
+    history = PartedTable(spark, f"{out}/contact_history", keyed.merge_contact_versions(None, contacts).schema, "phone", parts)
+    history.apply(contacts, keyed.merge_contact_versions)
+    return {"parts_written": written, "contacts": latest.rows().count(),
+            "periods": keyed.contact_periods(history.rows()).count()}
+
+
 def keyword_ingest(spark: SparkSession, base_dir: str, out: str) -> dict:
     """Runs the streaming ingest into ``out``; a rerun resumes from the checkpoint."""
     log_path, dead_path = logs.run_ingest(spark, base_dir, root=out)
@@ -306,6 +322,7 @@ JOBS: dict[str, Callable[..., dict]] = {
     "merge_contact_cells": merge_contact_cells,
     "search_export": search_export,
     "contacts_upsert": contacts_upsert,
+    "contact_delivery": contact_delivery,
     "keyword_ingest": keyword_ingest,
     "bus_ingest": bus_ingest,
     "als_explicit": als_explicit,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.keys import utc_instant
 from granary.operators import cells as C
+from granary.operators.periods import mark_periods, merge_versions, validity_periods
 from granary.sources.tables import Tables
 
 # Column families of the contact cell table and where each contact column goes.
@@ -77,6 +78,20 @@ SELECT phone, name, address, gps, geohash, updated_at FROM (
   FROM contacts WHERE phone IS NOT NULL) t
 WHERE rn = 1"""
 
+CONTACT_HISTORY_SQL = """
+WITH versions AS (
+  SELECT * FROM contacts WHERE phone IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY phone, updated_at ORDER BY name DESC NULLS LAST, address DESC NULLS LAST,
+                                                                     gps DESC NULLS LAST, geohash DESC NULLS LAST) = 1),
+opening AS (
+  SELECT * FROM versions
+  WINDOW w AS (PARTITION BY phone ORDER BY updated_at)
+  QUALIFY row_number() OVER w = 1 OR lag(name) OVER w IS DISTINCT FROM name OR lag(address) OVER w IS DISTINCT FROM address
+       OR lag(gps) OVER w IS DISTINCT FROM gps OR lag(geohash) OVER w IS DISTINCT FROM geohash)
+SELECT phone, name, address, gps, geohash, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY phone ORDER BY updated_at) AS valid_to
+FROM opening"""
+
 # Default parameters of the cell scans.
 DEFAULT_KEYS = ("0", "13001536391", "13002490413")
 DEFAULT_RANGE = ("130", "139", 1000)
@@ -185,3 +200,23 @@ def keyed_table_copy_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     contacts = Tables(spark, base_dir).contacts.select(*CONTACT_FIELDS, "updated_at")
     order = [F.col(c) for c in ("updated_at", "name", "address", "gps", "geohash")]
     return C.upsert_by_key(None, contacts, "phone", order)
+
+
+CONTACT_DETAILS = ["name", "address", "gps", "geohash"]
+
+
+def merge_contact_versions(base: DataFrame | None, delivery: DataFrame) -> DataFrame:
+    """The versions of contacts with those of a delivery added, each marked with the period that it opens."""
+    versions = merge_versions(base, delivery, "phone", "updated_at", [F.col(c) for c in CONTACT_DETAILS])
+    return mark_periods(versions, "phone", "updated_at", CONTACT_DETAILS)
+
+
+def contact_periods(marked: DataFrame) -> DataFrame:
+    """The periods in which each contact's details were valid."""
+    return validity_periods(marked, "phone", "updated_at", CONTACT_DETAILS)
+
+
+def contact_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every contact's past and present details with the time from and to which they were valid."""
+    contacts = Tables(spark, base_dir).contacts.select("phone", *CONTACT_DETAILS, "updated_at")
+    return contact_periods(merge_contact_versions(None, contacts))

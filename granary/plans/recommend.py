@@ -8,11 +8,12 @@ run them on DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.keys import split_side, utc_instant
 from granary.operators import user_cf
+from granary.operators.history import with_past
 from granary.operators.metrics import ranked_list_hits
 from granary.operators.ranking import first_n
 from granary.operators.ratings import clean_ratings
@@ -273,3 +274,28 @@ def item_rater_counts_approx(spark: SparkSession, base_dir: str, rsd: float = 0.
     r = Tables(spark, base_dir).ratings.where(F.col("rating").isNotNull())
     return (r.groupBy("item_id")
              .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("raters")))
+
+
+RATING_HISTORY_FEATURES_SQL = """
+WITH r AS (SELECT user_id, item_id, rated_at, max(rating) AS rating FROM ratings WHERE rating BETWEEN 0.5 AND 5.0 GROUP BY ALL)
+SELECT user_id, item_id, rated_at, rating,
+       count(*) OVER u AS user_ratings, avg(rating) OVER u AS user_mean,
+       count(*) OVER i AS item_ratings, avg(rating) OVER i AS item_mean,
+       lag(rating) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS last_rating
+FROM r WINDOW
+  u AS (PARTITION BY user_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+  i AS (PARTITION BY item_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
+def rating_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rating with only what was known of its user and its item before that instant.
+
+    Such rows train a ranking model without letting it see the future.
+    """
+    ratings = Tables(spark, base_dir).ratings.where(F.col("rating").between(0.5, 5.0))
+    kept = ratings.groupBy("user_id", "item_id", "rated_at").agg(F.max("rating").alias("rating"))
+    again = Window.partitionBy("user_id", "item_id").orderBy("rated_at")
+    rows = kept.withColumn("last_rating", F.lag("rating").over(again))
+    rows = with_past(with_past(rows, "user_id", "user"), "item_id", "item")
+    return rows.select("user_id", "item_id", "rated_at", "rating", "user_ratings", "user_mean",
+                       "item_ratings", "item_mean", "last_rating")
