@@ -11,8 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMBER = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
-FEATURE_LINE = rf"\A *{NUMBER}(?: +[0-9]+:{NUMBER})* *\z"
+NUMBER = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def _finite(x: Column) -> Column:
@@ -26,8 +25,12 @@ def parse_feature_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     as is an index of more than 18 digits.
     """
     text = F.col(line)
-    fields = F.when(text.rlike(FEATURE_LINE), F.split(F.trim(text), " +"))
-    pairs = F.transform(F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))), lambda p: F.split(p, ":"))
+    # Each field is checked by itself: one pattern for whole lines takes too long or too much stack on long ones.
+    fields = F.split(F.trim(text), " +")
+    rest = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
+    formed = fields[0].rlike(rf"\A{NUMBER}\z") & F.forall(rest, lambda p: p.rlike(rf"\A[0-9]+:{NUMBER}\z"))
+    fields = F.when(formed, fields)
+    pairs = F.when(formed, F.transform(rest, lambda p: F.split(p, ":")))
     parsed = (lines.where(text.isNull() | ~(F.trim(text).eqNullSafe("") | text.startswith("#")))
               .withColumn("label", fields[0].try_cast("double") + F.lit(0.0))
               .withColumn("indices", F.transform(pairs, lambda p: p[0].try_cast("long")))
@@ -48,6 +51,7 @@ def used_indices(good: DataFrame) -> list[int]:
 
 def feature_vectors(good: DataFrame, used: list[int], out: str = "features") -> DataFrame:
     """Adds each line's vector with one slot for each of the ``used`` indices."""
-    values = F.map_from_arrays("indices", "values")
-    slots = F.transform(F.lit(used).cast("array<long>"), lambda i: F.coalesce(F.try_element_at(values, i), F.lit(0.0)))
+    # The outer transform binds the line's map once; otherwise it would be built again for every slot.
+    slots = F.transform(F.array(F.map_from_arrays("indices", "values")), lambda entries: F.transform(
+        F.lit(used).cast("array<long>"), lambda i: F.coalesce(F.try_element_at(entries, i), F.lit(0.0))))[0]
     return good.withColumn(out, array_to_vector(slots))

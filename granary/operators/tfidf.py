@@ -109,27 +109,37 @@ def idf_vocabulary(docs: DataFrame, col: str, min_idf: float = 3.0) -> DataFrame
     return global_index(kept, "word").select("word", "idf", "index")
 
 
-def term_counts(docs: DataFrame, col: str, vocabulary: DataFrame) -> DataFrame:
-    """Raw counts of vocabulary words per distinct text: (text, index, count).
+def _distinct_texts(docs: DataFrame, col: str) -> DataFrame:
+    """The distinct texts with a short key each, so that a text is not shuffled once for each of its words."""
+    return docs.select(col).distinct().withColumn("_text", F.sha2(F.col(col), 256))
+
+
+def _keyed_counts(texts: DataFrame, col: str, vocabulary: DataFrame) -> DataFrame:
+    """Counts of vocabulary words by text key: (_text, word, index, count).
 
     Unknown words drop out at the join. The vocabulary is derived from the
     whole corpus, so it is not counted up front (that would compute it twice);
     AQE turns the join into a broadcast at run time when it is small.
     """
-    texts = docs.select(col).distinct()
-    words = texts.select(col, F.explode(line_words(col)).alias("word"))
-    matched = words.join(vocabulary.select("word", "index"), "word")
-    return matched.groupBy(col, "index").agg(F.count(F.lit(1)).alias("count"))
+    words = texts.select("_text", F.explode(line_words(col)).alias("word"))
+    counts = words.groupBy("_text", "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.join(vocabulary.select("word", "index"), "word")
+
+
+def term_counts(docs: DataFrame, col: str, vocabulary: DataFrame) -> DataFrame:
+    """Raw counts of vocabulary words per distinct text: (text, index, count)."""
+    texts = _distinct_texts(docs, col)
+    return _keyed_counts(texts, col, vocabulary).join(texts, "_text").select(col, "index", "count")
 
 
-def tfidf_weights(counts: DataFrame, col: str, docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``count * ln((N + 1) / (df + 1))`` per text and vocabulary index (smoothed idf)."""
+def tfidf_weights(docs: DataFrame, col: str, vocabulary: DataFrame) -> DataFrame:
+    """``count * ln((N + 1) / (df + 1))`` per distinct text and vocabulary index (smoothed idf)."""
     freqs = term_frequencies(docs, col).select("word", "df")
-    idf = (vocabulary.select("word", "index").join(freqs, "word")
-           .crossJoin(F.broadcast(corpus_size(docs)))
-           .select("index", F.log((F.col("N") + 1) / (F.col("df") + 1)).alias("_idf")))
-    return (counts.join(idf, "index")
-                  .select(col, "index", (F.col("count") * F.col("_idf")).alias("weight")))
+    idf = (vocabulary.select("word").join(freqs, "word").crossJoin(F.broadcast(corpus_size(docs)))
+           .select("word", F.log((F.col("N") + 1) / (F.col("df") + 1)).alias("_idf")))
+    texts = _distinct_texts(docs, col)
+    weights = _keyed_counts(texts, col, vocabulary).join(idf, "word")
+    return weights.join(texts, "_text").select(col, "index", (F.col("count") * F.col("_idf")).alias("weight"))
 
 
 def leading_terms(docs: DataFrame, key: str, terms: str, k: int = 5) -> DataFrame:

@@ -145,8 +145,7 @@ def document_tfidf_weights(spark: SparkSession, base_dir: str, min_idf: float =
     """Smoothed tf-idf weight of every vocabulary term per distinct line."""
     lines = _lines(spark, base_dir)
     vocab = tfidf.idf_vocabulary(lines, "line", min_idf)
-    counts = tfidf.term_counts(lines, "line", vocab)
-    return tfidf.tfidf_weights(counts, "line", lines, vocab)
+    return tfidf.tfidf_weights(lines, "line", vocab)
 
 
 def segmented_news_load(spark: SparkSession, base_dir: str) -> DataFrame:

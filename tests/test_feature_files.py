@@ -24,6 +24,12 @@ def test_lines_are_checked_and_typed(spark):
     assert {tuple(r.features) for r in feature_vectors(valid, [1, 3, 7]).collect()} == {(2, 0.5, 0), (0, 0, 0), (0, 0, -100)}
 
 
+def test_very_long_lines(spark):
+    pairs = " ".join(f"{i}:123456" for i in range(1, 20_001))  # made-up lines
+    df = spark.createDataFrame([(f"1 {pairs}",), (f"1 {pairs} x",)], "line string")
+    assert sorted((r.valid, len(r.indices or [])) for r in parse_feature_lines(df).collect()) == [(False, 0), (True, 20_000)]
+
+
 def test_tree_beats_the_most_frequent_label(spark, small, scratch):
     report = jobs.feature_tree(spark, small, scratch)
     rows = spark.read.parquet(f"{scratch}/predictions").collect()

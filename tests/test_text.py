@@ -25,7 +25,7 @@ def test_corpus_tfidf_small_example(four_docs):
 def test_smoothed_weights_small_example(four_docs):
     vocab = tfidf.idf_vocabulary(four_docs, "line", min_idf=-100)
     counts = tfidf.term_counts(four_docs, "line", vocab)
-    w = {(r.line, r["index"]): r.weight for r in tfidf.tfidf_weights(counts, "line", four_docs, vocab).collect()}
+    w = {(r.line, r["index"]): r.weight for r in tfidf.tfidf_weights(four_docs, "line", vocab).collect()}
     idx = {r.word: r["index"] for r in vocab.collect()}
     assert idx == {"w": 0, "x": 1, "y": 2, "z": 3}
     assert w[("x x y", idx["x"])] == pytest.approx(0.0)
