@@ -7,6 +7,8 @@ index that a line leaves out has the value 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from pyspark.sql import functions as F
 NUMBER = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _finite(x: Column) -> Column:
     return x.isNotNull() & (F.abs(x) < float("inf"))
 
@@ -25,22 +32,23 @@ def parse_feature_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     as is an index of more than 18 digits.
     """
     text = F.col(line)
-    # Each field is checked by itself: one pattern for whole lines takes too long or too much stack on long ones.
-    fields = F.split(F.trim(text), " +")
-    rest = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
-    formed = fields[0].rlike(rf"\A{NUMBER}\z") & F.forall(rest, lambda p: p.rlike(rf"\A[0-9]+:{NUMBER}\z"))
-    fields = F.when(formed, fields)
-    pairs = F.when(formed, F.transform(rest, lambda p: F.split(p, ":")))
-    parsed = (lines.where(text.isNull() | ~(F.trim(text).eqNullSafe("") | text.startswith("#")))
-              .withColumn("label", fields[0].try_cast("double") + F.lit(0.0))
-              .withColumn("indices", F.transform(pairs, lambda p: p[0].try_cast("long")))
-              .withColumn("values", F.transform(pairs, lambda p: p[1].try_cast("double"))))
-    rising = ((F.col("indices") == F.array_sort(F.array_distinct("indices")))
-              & F.forall("indices", lambda i: i.between(1, 10**18 - 1)))
-    valid = F.coalesce(rising & _finite(F.col("label")) & F.forall("values", _finite), F.lit(False))
-    parsed = parsed.withColumn("valid", valid)
-    return parsed.select(*lines.columns, "valid",
-                         *[F.when(F.col("valid"), F.col(c)).alias(c) for c in ("label", "indices", "values")])
+    def typed(fields: Column) -> Column:
+        # Each field is checked by itself: one pattern for whole lines takes too long or too much stack on long ones.
+        pairs = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
+        formed = fields[0].rlike(rf"\A{NUMBER}\z") & F.forall(pairs, lambda p: p.rlike(rf"\A[0-9]+:{NUMBER}\z"))
+        return F.when(formed, F.struct(
+            (fields[0].try_cast("double") + F.lit(0.0)).alias("label"),
+            F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("long")).alias("indices"),
+            F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double")).alias("values")))
+
+    def checked(row: Column) -> Column:
+        rising = ((row["indices"] == F.array_sort(F.array_distinct(row["indices"])))
+                  & F.forall(row["indices"], lambda i: i.between(1, 10**18 - 1)))
+        return F.when(rising & _finite(row["label"]) & F.forall(row["values"], _finite), row)
+
+    kept = lines.where(text.isNull() | ~(F.trim(text).eqNullSafe("") | text.startswith("#")))
+    parsed = kept.withColumn("_row", _bind(_bind(F.split(F.trim(text), " +"), typed), checked))
+    return parsed.select(*lines.columns, F.col("_row").isNotNull().alias("valid"), "_row.label", "_row.indices", "_row.values")
 
 
 def used_indices(good: DataFrame) -> list[int]:
@@ -51,7 +59,6 @@ def used_indices(good: DataFrame) -> list[int]:
 
 def feature_vectors(good: DataFrame, used: list[int], out: str = "features") -> DataFrame:
     """Adds each line's vector with one slot for each of the ``used`` indices."""
-    # The outer transform binds the line's map once; otherwise it would be built again for every slot.
-    slots = F.transform(F.array(F.map_from_arrays("indices", "values")), lambda entries: F.transform(
-        F.lit(used).cast("array<long>"), lambda i: F.coalesce(F.try_element_at(entries, i), F.lit(0.0))))[0]
+    slots = _bind(F.map_from_arrays("indices", "values"), lambda entries: F.transform(
+        F.lit(used).cast("array<long>"), lambda i: F.coalesce(F.try_element_at(entries, i), F.lit(0.0))))
     return good.withColumn(out, array_to_vector(slots))
