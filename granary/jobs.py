@@ -193,8 +193,10 @@ def als_explicit(spark: SparkSession, base_dir: str, out: str) -> dict:
     """Explicit ALS: test RMSE, top 10 items per user and users per item, saved model."""
     fit = factorization.fit_explicit(spark, base_dir)
     fit.model.write().overwrite().save(f"{out}/als_model")
-    _parquet(factorization.fx.top_items(fit.model, 10), f"{out}/items_per_user")
-    _parquet(top_users(fit.model, 10), f"{out}/users_per_item")
+    for column, table in fit.ids.items():
+        _parquet(table, f"{out}/als_numbers_{column}")
+    _parquet(factorization.fx.top_items(fit.model, 10, ids=fit.ids), f"{out}/items_per_user")
+    _parquet(top_users(fit.model, 10, fit.ids), f"{out}/users_per_item")
     return {"test_rmse": factorization.holdout_rmse(fit)}
 
 
@@ -204,8 +206,8 @@ def rating_import(spark: SparkSession, base_dir: str, out: str) -> dict:
     lines = spark.read.parquet(f"{out}/rating_lines")
     unusable = _parquet(lines.where("NOT valid").select("line_no", "line"), f"{out}/unusable_lines")
     fit = factorization.fit_ratings(clean_ratings(lines.where("valid")).select("user_id", "item_id", "rating"))
-    _parquet(factorization.fx.top_items(fit.model, 10), f"{out}/items_per_user")
-    _parquet(top_users(fit.model, 10), f"{out}/users_per_item")
+    _parquet(factorization.fx.top_items(fit.model, 10, ids=fit.ids), f"{out}/items_per_user")
+    _parquet(top_users(fit.model, 10, fit.ids), f"{out}/users_per_item")
     report = {"unusable_lines": unusable, "test_rmse": factorization.holdout_rmse(fit)}
     fit.train.unpersist()
     return report

@@ -24,6 +24,8 @@ class AlsFit:
     train: DataFrame
     test: DataFrame | None = None
     extra: dict = field(default_factory=dict)
+    #: The numbers that stand for ids too large for the model, by column.
+    ids: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,9 +45,10 @@ def fit_ratings(data: DataFrame, holdout: float | None = 0.2, rank: int = 10, ma
         train, test = data.where(frac < 1 - holdout), data.where(frac >= 1 - holdout)
     else:
         train, test = data, None
-    train = train.cache()
+    ids = fx.int_ids(data)
+    train = fx.numbered(train, ids).cache()
     model = fx.als(rank, max_iter, reg).fit(train)
-    return AlsFit(model, train, test)
+    return AlsFit(model, train, None if test is None else fx.numbered(test, ids), ids=ids)
 
 
 def holdout_rmse(fit: AlsFit) -> float:
@@ -73,7 +76,8 @@ def rating_file_import(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def als_factor_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """User and item factor rows of explicit ALS fitted on all cleaned ratings."""
-    return fx.factor_tables(fit_explicit(spark, base_dir, holdout=None).model)
+    fit = fit_explicit(spark, base_dir, holdout=None)
+    return fx.factor_tables(fit.model, fit.ids)
 
 
 def als_training_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
