@@ -58,7 +58,8 @@ def holdout_rmse(fit: AlsFit) -> float:
 
 def als_explicit_ratings(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Each user's n best items (from training items) under explicit ALS on an 80/20 split."""
-    return fx.top_items(fit_explicit(spark, base_dir).model, n)
+    fit = fit_explicit(spark, base_dir)
+    return fx.top_items(fit.model, n, ids=fit.ids)
 
 
 RATING_FILE_IMPORT_SQL = """
