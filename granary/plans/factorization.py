@@ -122,4 +122,4 @@ def als_implicit_training(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def als_recommendation_text(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Each user's top n items from explicit ALS as ``item:score,`` text, for systems that take lines."""
-    return fx.recommendation_text(fx.top_items(fit_explicit(spark, base_dir).model, n))
+    return fx.recommendation_text(als_explicit_ratings(spark, base_dir, n))
