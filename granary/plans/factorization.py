@@ -90,7 +90,8 @@ def als_training_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def als_top_users_per_item(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Each item's n users with the highest predicted rating, ranked."""
-    return fx.top_users(fit_explicit(spark, base_dir, holdout=None).model, n)
+    fit = fit_explicit(spark, base_dir, holdout=None)
+    return fx.top_users(fit.model, n, fit.ids)
 
 
 def fit_implicit(spark: SparkSession, base_dir: str, cutoff: str = "2026-05-01 00:00:00",
