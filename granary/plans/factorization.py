@@ -84,7 +84,10 @@ def als_factor_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def als_training_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed rating next to the prediction for every training pair."""
     fit = fit_explicit(spark, base_dir, holdout=None)
-    return fit.model.transform(fit.train).select(
+    scored = fit.model.transform(fit.train)
+    for column in ("user_id", "item_id"):
+        scored = fx.own_ids(scored, column, fit.ids.get(column))
+    return scored.select(
         F.col("user_id").cast("long"), F.col("item_id").cast("long"), "rating", "prediction")
 
 
