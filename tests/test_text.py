@@ -132,3 +132,8 @@ def test_leading_terms_and_their_messages(spark):
                                                           "timestamp'2026-01-01' AS kafka_ts")
     terms = message_terms(classify(messages), extra=("kafka_offset",)).collect()
     assert sorted(map(tuple, terms)) == sorted((d, t) for (d, _), (t, _) in got.items())
+
+
+def test_keywords_segment_the_articles_once(spark, tiny):
+    plan = text.news_keyword_messages(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan and "regexp_extract_all" in text.news_segmentation(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
