@@ -111,3 +111,17 @@ def test_latest_ratings_are_a_total_order(spark, small):
     assert [r.pos for r in df] == list(range(1, 51))
     assert all(df[i].rated_at >= df[i + 1].rated_at for i in range(49))
     assert not math.isnan(df[0].rating or 0.0)
+
+
+def test_neighbours_ratings_are_shuffled_as_lists(spark, three_users):
+    """Only after the last exchange is there a row for each neighbour and item."""
+    neighbours = spark.createDataFrame([(1, 2, 0.48), (1, 3, 0.3)], "user_id long, neighbour_id long, similarity double")
+    for rows in (user_cf.unseen_neighbour_items(neighbours, three_users), user_cf.recommend(three_users)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Generate explode") < plan.index("RepartitionByExpression")
+    assert {(r.neighbour_id, r.item_id) for r in user_cf.unseen_neighbour_items(neighbours, three_users).collect()} == {(2, 103), (3, 103)}
+
+
+def test_excluded_items_are_not_recommended(spark, three_users):
+    bought = spark.createDataFrame([(1, 103), (2, 7), (1, None)], "user_id long, item_id long")
+    assert {(r.user_id, r.item_id) for r in user_cf.recommend(three_users, exclude=bought).collect()} == {(2, 102), (3, 101)}
