@@ -9,13 +9,22 @@ steps rather than a len a x len b table.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.operators.joins import spread_partitions
 
+#: Strings in a list of a cross product; fewer, down to the second number, where all cores need it.
+BLOCK = 2048
+SMALL_BLOCK = 64
+#: Pairs that a task returns at once.
+OUTPUT_PAIRS = 200_000
 
 
 def _masks(a: str) -> dict[str, int]:
@@ -142,40 +151,82 @@ def score_pairs(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataF
     return pairs.select(a, b).distinct().withColumn("score", lcs_score(a, b))
 
 
+def _lcs_block(xs: list[str], ys: list[str]) -> np.ndarray:
+    """LCS lengths of all ``ys`` (rows) with all ``xs`` (columns).
+
+    Each x of up to 64 code points is one machine word, so a character of a y takes four operations on the
+    words of all xs. Bits above an x stay set, so the cleared bits of a word are the length.
+    """
+    out = np.zeros((len(ys), len(xs)), dtype=np.int64)
+    lengths = np.array([len(x) for x in xs])
+    for low, bits, word in ((0, 32, np.uint32), (32, 64, np.uint64)):
+        at = np.flatnonzero((lengths > low) & (lengths <= bits))
+        if not len(at):
+            continue
+        masks: dict[str, np.ndarray] = {}
+        for i, column in enumerate(at):
+            for ch, mask in _masks(xs[column]).items():
+                masks.setdefault(ch, np.zeros(len(at), dtype=word))[i] = mask
+        v, u, total = (np.empty(len(at), dtype=word) for _ in range(3))
+        for row, y in enumerate(ys):
+            v.fill(np.iinfo(word).max)
+            for ch in y:
+                if (mask := masks.get(ch)) is not None:
+                    np.bitwise_and(v, mask, out=u)
+                    np.add(v, u, out=total)
+                    np.bitwise_xor(v, u, out=v)
+                    np.bitwise_or(v, total, out=v)
+            out[row, at] = bits - np.bitwise_count(v).astype(np.int64)
+    long = np.flatnonzero(lengths > 64)
+    if len(long):
+        short = [row for row, y in enumerate(ys) if len(y) <= 64]
+        if short:
+            out[np.ix_(short, long)] = _lcs_block([ys[row] for row in short], [xs[column] for column in long]).T
+        for column in long:
+            masks_of_x = _masks(xs[column])
+            for row in set(range(len(ys))).difference(short):
+                out[row, column] = lcs_length(xs[column], ys[row], masks_of_x)
+    return out
+
+
+def _blocks(names: DataFrame, column: str, blocks: int) -> DataFrame:
+    """The strings in ``blocks`` lists of about the same length."""
+    return names.groupBy(F.pmod(F.xxhash64(column), F.lit(blocks)).alias("_block")).agg(F.collect_list(column).alias(column)).select(column)
+
+
 def similarity_join(left: DataFrame, right: DataFrame, a: str = "item_a", b: str = "item_b",
                     min_score: float = 0.0, max_broadcast_rows: int = 200_000,
                     tasks_per_core: int = 4) -> DataFrame:
     """Every pairing of a distinct non-null left string with a distinct non-null right string
     scoring at least ``min_score``.
 
-    Every pair must be scored, so this is a cross product. The smaller side
-    (by a row count) is broadcast when it is under ``max_broadcast_rows``;
-    the other side is spread evenly over the session's shuffle partitions,
-    and at least ``tasks_per_core`` tasks per core, so the pairs are scored
-    in parallel rather than in the one task a small, coalesced input gives. Beyond the bound Spark's partitioned
-    Cartesian product is used. With ``min_score > 0`` the exact bound
-    ``2 * min(len) / (len a + len b) >= min_score`` drops pairs before scoring.
+    Every pair must be scored, so this is a cross product, but of lists of up to ``BLOCK`` strings:
+    each string is sent to Python once for each list that it meets, not once for each pair. The smaller
+    side is broadcast when it has at most ``max_broadcast_rows`` strings. The pairs of lists are spread
+    evenly over the session's shuffle partitions, and at least ``tasks_per_core`` tasks per core.
     """
-    spark = left.sparkSession
-    ls = left.select(a).where(F.col(a).isNotNull()).distinct().withColumn("_la", F.length(a))
-    rs = right.select(b).where(F.col(b).isNotNull()).distinct().withColumn("_lb", F.length(b))
+    ls = left.select(a).where(F.col(a).isNotNull()).distinct()
+    rs = right.select(b).where(F.col(b).isNotNull()).distinct()
     n_left, n_right = ls.count(), rs.count()
-    tasks = spread_partitions(spark, tasks_per_core)
+    tasks = spread_partitions(left.sparkSession, tasks_per_core)
+    left_blocks = max(1, math.ceil(n_left / BLOCK))
+    right_blocks = max(1, math.ceil(n_right / BLOCK), min(math.ceil(tasks / left_blocks), math.ceil(n_right / SMALL_BLOCK)))
+    ls, rs = _blocks(ls, a, left_blocks), _blocks(rs, b, right_blocks)
     if min(n_left, n_right) <= max_broadcast_rows:
-        if n_right <= n_left:
-            pairs = ls.repartition(tasks).crossJoin(F.broadcast(rs))
-        else:
-            pairs = F.broadcast(ls).crossJoin(rs.repartition(tasks))
-    else:
-        pairs = ls.crossJoin(rs)
-    pairs = pairs.where((F.col("_la") + F.col("_lb")) > 0)
-    if min_score > 0:
-        bound = F.try_divide(2.0 * F.least("_la", "_lb"), F.col("_la") + F.col("_lb"))
-        pairs = pairs.where(bound >= min_score)
-    if min_score <= 0:
-        # Scores are never negative: every scored pair is kept.
-        return pairs.select(a, b, lcs_score(a, b).alias("score"))
-    # Marked non-deterministic so the filter cannot inline (and so re-run) the UDF.
-    udf = F.pandas_udf(_score_batch, "double").asNondeterministic()
-    scored = pairs.select(a, b, udf(F.col(a), F.col(b)).alias("score"))
-    return scored.where(F.col("score") >= min_score)
+        ls, rs = (ls, F.broadcast(rs)) if n_right <= n_left else (F.broadcast(ls), rs)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                names_a, names_b = batch[a][row].values, batch[b][row].values
+                xs, ys = names_a.to_pylist(), names_b.to_pylist()
+                lengths, step = _lcs_block(xs, ys), max(1, OUTPUT_PAIRS // len(xs))
+                sizes_a, sizes_b = (np.array([len(name) for name in side]) for side in (xs, ys))
+                for start in range(0, len(ys), step):
+                    total = sizes_a + sizes_b[start:start + step, None]
+                    scores = 2.0 * lengths[start:start + step] / np.maximum(total, 1)
+                    other, one = np.nonzero((total > 0) & (scores >= min_score))
+                    yield pa.RecordBatch.from_arrays(
+                        [names_a.take(pa.array(one)), names_b.take(pa.array(start + other)), pa.array(scores[other, one])], [a, b, "score"])
+
+    return ls.crossJoin(rs).repartition(tasks).mapInArrow(score, f"`{a}` string, `{b}` string, score double")

@@ -1,7 +1,10 @@
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from granary.operators import similarity
 from granary.operators.similarity import lcs_length, lcs_score_value, similarity_join
 from granary.plans import names
 
@@ -89,3 +92,17 @@ def test_batches_with_repeated_right_side():
     for g, x in zip(got, left):
         want = lcs_score_value(x, "ace")
         assert (want is None and g != g) or abs(g - want) < 1e-12
+
+
+def test_block_lengths_equal_single_pairs():
+    """Made-up strings around the widths of a machine word."""
+    r = random.Random(3)
+    xs, ys = (["".join(r.choices("abcd 水果", k=n)) for n in (0, 1, 7, 20, 31, 32, 33, 40, 63, 64, 65, 90)] for _ in range(2))
+    assert similarity._lcs_block(xs, ys).tolist() == [[similarity.lcs_length(x, y) for x in xs] for y in ys]
+
+
+def test_cross_product_sends_lists_to_python(spark):
+    names = spark.range(300).selectExpr("concat('a', id) AS item_a", "concat('b', id % 7) AS item_b")
+    scored = similarity.similarity_join(names, names)
+    assert "ArrowEvalPython" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == 300 * 7
