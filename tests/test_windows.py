@@ -2,6 +2,7 @@
 
 import pytest
 
+from granary.operators.logs import classify, message_terms
 from granary.plans import logs
 from granary.streaming.jobs import file_stream
 from granary.streaming.received import ingest_bus
@@ -26,3 +27,12 @@ def test_batches_and_restarts_do_not_change_the_counts(spark, tiny, scratch, lat
 def test_windows_hold_whole_slides(spark, scratch):
     with pytest.raises(ValueError):
         WindowCounts(spark, scratch, window=30, slide=7)
+
+
+def test_each_message_is_parsed_once(spark):
+    """Made-up messages; conditions on what was parsed must not parse the value again."""
+    messages = spark.sql("""SELECT 't' AS topic, 0 AS kafka_partition, id AS kafka_offset, concat('{"word": "a_b_1,_2, c _', id, '"}') AS value,
+                                   timestamp_seconds(id) AS kafka_ts FROM range(3)""")
+    terms = message_terms(classify(messages).where("status IS NULL"))
+    assert terms._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert sorted(row.term for row in terms.collect()) == ["a_b"] * 3 + ["c"] * 3
