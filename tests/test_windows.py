@@ -4,7 +4,7 @@ import pytest
 
 from granary.operators.logs import classify, message_terms
 from granary.plans import logs
-from granary.streaming.jobs import file_stream
+from granary.streaming.jobs import file_stream, slot_length, term_counts, windows_of_slots
 from granary.streaming.received import ingest_bus
 from granary.streaming.windows import WindowCounts
 from oracle_compare import compare
@@ -36,3 +36,11 @@ def test_each_message_is_parsed_once(spark):
     terms = message_terms(classify(messages).where("status IS NULL"))
     assert terms._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
     assert sorted(row.term for row in terms.collect()) == ["a_b"] * 3 + ["c"] * 3
+
+
+@pytest.mark.parametrize(("window", "slide"), [("30 seconds", "10 seconds"), ("25 seconds", "10 seconds")])
+def test_windows_put_together_from_slots(spark, tiny, window, slide):
+    messages = spark.read.parquet(f"{tiny}/log_messages.parquet")
+    slots = term_counts(messages, slot_length(spark, window, slide))
+    got, want = windows_of_slots(slots, window, slide), term_counts(messages, window, slide)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
