@@ -125,3 +125,17 @@ def test_neighbours_ratings_are_shuffled_as_lists(spark, three_users):
 def test_excluded_items_are_not_recommended(spark, three_users):
     bought = spark.createDataFrame([(1, 103), (2, 7), (1, None)], "user_id long, item_id long")
     assert {(r.user_id, r.item_id) for r in user_cf.recommend(three_users, exclude=bought).collect()} == {(2, 102), (3, 101)}
+
+
+def test_large_neighbours_items_are_dealt_out_once_for_all_their_users(spark, monkeypatch):
+    ratings = spark.createDataFrame([(1, item, 3.0) for item in range(50)] + [(user, user, 3.0) for user in range(2, 42)],
+                                    "user_id long, item_id long, rating double")
+    neighbours = spark.createDataFrame([(user, 1, 0.5) for user in range(2, 42)], "user_id long, neighbour_id long, similarity double")
+    vectors = user_cf.rating_vectors(ratings)
+    rows = user_cf._offered_and_seen(neighbours, vectors)
+    assert rows.where("rating IS NOT NULL").select("group").distinct().count() == 1
+    expected = {(user, item) for user in range(2, 42) for item in range(50) if item != user}
+    for task_rows in (user_cf.TASK_ROWS, 100):
+        monkeypatch.setattr(user_cf, "TASK_ROWS", task_rows)
+        found = user_cf.unseen_neighbour_items(neighbours, ratings, vectors).collect()
+        assert len(found) == len(expected) and {(r.user_id, r.item_id) for r in found} == expected
